@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns.
+
+Each constant lives beside its query's code; this module only gathers them
+by query name for tests that compare the Spark plans against DuckDB.
+"""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    from eventlens.plans import clicks, feeds, logins, market, orders, shop, traffic, profiles, replays
+    out: dict[str, str] = {}
+    for mod in (shop, traffic, clicks, market, logins, orders, feeds, profiles, replays):
+        out.update(getattr(mod, "ORACLE_SQL", {}))
+    return out
