@@ -129,3 +129,58 @@ def ad_fraud_daily_summary(spark: SparkSession, data_dir: str, cap: int = CAP) -
     return daily.select("day", F.col("clicks").cast("long"), F.col("kept").cast("long"),
                         (F.col("clicks") - F.col("kept")).cast("long").alias("dropped"),
                         F.col("warnings").cast("long"), F.col("capped_users").cast("long"))
+
+
+# Reference SQL (DuckDB) for the ad-click queries: clicks numbered per
+# (user, ad, UTC+8 day) in (epoch_s, seq) order.
+_NUMBERED_CLICKS_SQL = """
+WITH clicks AS (
+    SELECT DISTINCT user_id, ad_id, province, city, epoch_s, seq,
+           CAST(make_timestamp((epoch_s + 28800) * 1000000) AS DATE) AS day
+    FROM ad_clicks
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, day ORDER BY epoch_s, seq) AS click_no
+    FROM clicks
+)
+"""
+
+CLICK_CAP_SQL = _NUMBERED_CLICKS_SQL + """
+SELECT user_id, ad_id, province, city, epoch_s, seq, day FROM numbered WHERE click_no <= 100
+"""
+
+CLICK_BLACKLIST_SQL = _NUMBERED_CLICKS_SQL + """
+SELECT user_id, ad_id, day, make_timestamp(epoch_s * 1000000) AS warn_ts, seq AS warn_seq,
+       'Click ad over 100 times today.' AS msg
+FROM numbered WHERE click_no = 101
+"""
+
+CLICK_CAP_TAGGED_SQL = _NUMBERED_CLICKS_SQL + """
+SELECT seq, user_id, ad_id, day, click_no,
+       CASE WHEN click_no <= 100 THEN 'kept' WHEN click_no = 101 THEN 'warning' ELSE 'dropped' END AS kind
+FROM numbered
+"""
+
+AD_CLICK_JOB_SQL = _NUMBERED_CLICKS_SQL + """
+, win AS (
+    SELECT (epoch_s // 5 + k) * 5 AS end_s, province
+    FROM numbered, range(1, 721) t(k) WHERE click_no <= 100
+)
+SELECT make_timestamp((end_s - 3600) * 1000000) AS window_start,
+       make_timestamp(end_s * 1000000) AS window_end, province, count(*) AS cnt
+FROM win GROUP BY end_s, province
+"""
+
+LOCAL_DAY_BOUNDARY_SQL = """
+SELECT DISTINCT seq, make_timestamp(epoch_s * 1000000) AS event_time,
+       CAST(make_timestamp((epoch_s + 28800) * 1000000) AS DATE) AS day,
+       make_timestamp((((epoch_s + 28800) // 86400 + 1) * 86400 - 28800) * 1000000) AS reset_at
+FROM ad_clicks
+"""
+
+AD_FRAUD_DAILY_SQL = _NUMBERED_CLICKS_SQL + """
+SELECT day, count(*) AS clicks, count(*) FILTER (WHERE click_no <= 100) AS kept,
+       count(*) FILTER (WHERE click_no > 100) AS dropped,
+       count(*) FILTER (WHERE click_no = 101) AS warnings,
+       count(DISTINCT user_id) FILTER (WHERE click_no = 101) AS capped_users
+FROM numbered GROUP BY day
+"""

@@ -155,3 +155,68 @@ def write_feed(lines: DataFrame, feed: str, out_dir: str) -> None:
                .write.mode("overwrite").parquet(f"{out_dir}/{feed}_quarantine"))
     finally:
         parsed.unpersist()
+
+
+# Reference SQL (DuckDB) for the feed queries, built from the same field
+# lists: ``parts`` holds the fields of the line without one trailing CR.
+def _parsed_sql(feed: str | None) -> str:
+    where = f"WHERE feed = '{feed}'" if feed else ""
+    return f"""
+WITH l AS (
+    SELECT file_name, line_no, feed, line,
+           CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS clean
+    FROM feed_lines {where}
+), p AS (SELECT *, string_split(clean, ',') AS parts FROM l)
+"""
+
+
+def _int_sql(i: int, dtype: str) -> str:
+    f = f"parts[{i + 1}]"
+    return f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS {dtype.upper()}) END"
+
+
+def _typed_sql(feed: str) -> list[str]:
+    out = []
+    for i, (name, dtype) in enumerate(FEED_FIELDS[feed]):
+        if dtype == "string":
+            out.append(f"nullif(parts[{i + 1}], '') AS {name}")
+        else:
+            out.append(f"{_int_sql(i, dtype)} AS {name}")
+    return out
+
+
+def _reason_sql(feed: str) -> str:
+    spec = FEED_FIELDS[feed]
+    bad = " OR ".join(f"({_int_sql(i, t)}) IS NULL" for i, (_, t) in enumerate(spec) if t != "string")
+    return (f"CASE WHEN clean = '' THEN 'empty' WHEN len(parts) <> {len(spec)} THEN 'field_count' "
+            f"WHEN {bad} THEN 'bad_number' END")
+
+
+def ingest_sql(feed: str) -> str:
+    """Valid lines of ``feed`` as typed rows."""
+    return _parsed_sql(feed) + (f"SELECT file_name, line_no, {', '.join(_typed_sql(feed))} "
+                                f"FROM p WHERE ({_reason_sql(feed)}) IS NULL")
+
+
+def quarantine_sql() -> str:
+    """Rejected lines of every feed with their reason."""
+    parts = [f"SELECT file_name, line_no, feed, line, {_reason_sql(feed)} AS reason "
+             f"FROM p WHERE feed = '{feed}'" for feed in FEED_FIELDS]
+    body = " UNION ALL ".join(parts)
+    return _parsed_sql(None) + f"SELECT * FROM ({body}) WHERE reason IS NOT NULL"
+
+
+SCAN_TEXT_LINES_SQL = """
+SELECT file_name, line_no, line AS value FROM feed_lines WHERE feed = 'user_behavior'
+"""
+
+SPLIT_AND_CAST_SQL = _parsed_sql("user_behavior") + (
+    f"SELECT file_name, line_no, {', '.join(_typed_sql('user_behavior'))} FROM p")
+
+INGEST_USER_BEHAVIOR_SQL = ingest_sql("user_behavior")
+INGEST_AD_CLICKS_SQL = ingest_sql("ad_click")
+INGEST_LOGIN_LOG_SQL = ingest_sql("login")
+INGEST_ORDER_LOG_SQL = ingest_sql("order")
+INGEST_RECEIPTS_SQL = ingest_sql("receipt")
+INGEST_MARKET_EVENTS_SQL = ingest_sql("market")
+FEED_LINE_QUARANTINE_SQL = quarantine_sql()

@@ -175,3 +175,94 @@ def login_attack_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.groupBy("ip", "_h").agg(
         F.sum("_n").cast("long").alias("failures"), F.count(F.lit(1)).alias("users")
     ).select("ip", F.timestamp_seconds("_h").alias("window_start"), "failures", "users")
+
+
+# Reference SQL (DuckDB) for the login queries. ``_LOGINS_SQL`` holds
+# each distinct event with its failure flag.
+_LOGINS_SQL = """
+WITH ev AS (
+    SELECT DISTINCT seq, user_id, epoch_s, coalesce(event_type = 'fail', false) AS is_fail
+    FROM login_events
+)
+"""
+
+FLAG_LOGIN_FAILURES_SQL = _LOGINS_SQL + """
+SELECT seq, user_id, make_timestamp(epoch_s * 1000000) AS event_time, is_fail FROM ev
+"""
+
+LOGIN_PAIRS_SQL = _LOGINS_SQL + """
+, lagged AS (
+    SELECT *, lag(is_fail) OVER w AS p_fail, lag(epoch_s) OVER w AS p_s
+    FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq)
+)
+SELECT user_id, make_timestamp(p_s * 1000000) AS first_fail_ts,
+       make_timestamp(epoch_s * 1000000) AS last_fail_ts, seq AS last_seq,
+       'login fail 2 times in 2s' AS msg
+FROM lagged WHERE is_fail AND p_fail AND epoch_s < p_s + 2
+"""
+
+LOGIN_PAIRS_ARRIVAL_SQL = _LOGINS_SQL + """
+, lagged AS (
+    SELECT *, lag(is_fail) OVER w AS p_fail, lag(epoch_s) OVER w AS p_s
+    FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY seq)
+)
+SELECT user_id, make_timestamp(p_s * 1000000) AS first_fail_ts,
+       make_timestamp(epoch_s * 1000000) AS last_fail_ts, seq AS last_seq,
+       'login fail 2 times in 2s' AS msg
+FROM lagged WHERE is_fail AND p_fail AND epoch_s < p_s + 2
+"""
+
+LOGIN_SEQUENCE_SQL = _LOGINS_SQL + """
+, lagged AS (
+    SELECT *, lag(is_fail, 1) OVER w AS f1, lag(is_fail, 2) OVER w AS f2, lag(epoch_s, 2) OVER w AS s2
+    FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq)
+)
+SELECT user_id, make_timestamp(s2 * 1000000) AS first_fail_ts,
+       make_timestamp(epoch_s * 1000000) AS last_fail_ts, seq AS last_seq, 'login fail' AS msg
+FROM lagged WHERE is_fail AND f1 AND f2 AND epoch_s - s2 < 5
+"""
+
+# Runs: ``grp`` counts the non-failures up to each row, so a run's failures
+# share it and the non-failure ending the run carries ``grp + 1``.
+_LOGIN_BURST_ROWS_SQL = _LOGINS_SQL + """
+, g AS (
+    SELECT *, sum(CASE WHEN is_fail THEN 0 ELSE 1 END)
+              OVER (PARTITION BY user_id ORDER BY epoch_s, seq ROWS UNBOUNDED PRECEDING) AS grp
+    FROM ev
+), runs AS (
+    SELECT user_id, grp, min(epoch_s) AS f FROM g WHERE is_fail GROUP BY user_id, grp
+), counted AS (
+    SELECT r.user_id, r.grp, r.f, count(*) AS fail_count, max(g.epoch_s) AS last_s,
+           arg_max(g.seq, g.epoch_s::HUGEINT * 1000000000000 + g.seq) AS last_seq
+    FROM runs r JOIN g ON g.user_id = r.user_id AND g.grp = r.grp AND g.is_fail AND g.epoch_s <= r.f + 5
+    GROUP BY r.user_id, r.grp, r.f
+), enders AS (
+    SELECT user_id, grp - 1 AS grp, epoch_s AS end_s FROM g WHERE NOT is_fail
+)
+SELECT c.user_id, make_timestamp(c.f * 1000000) AS first_fail_ts,
+       make_timestamp(c.last_s * 1000000) AS last_fail_ts, c.fail_count,
+       'login fail in 2s for ' || c.fail_count || ' times.' AS msg, c.last_seq
+FROM counted c LEFT JOIN enders e ON e.user_id = c.user_id AND e.grp = c.grp
+WHERE c.fail_count > 2 AND (e.end_s IS NULL OR e.end_s > c.f + 5)
+"""
+
+LOGIN_BURST_SQL = f"""
+SELECT user_id, first_fail_ts, last_fail_ts, fail_count, msg FROM ({_LOGIN_BURST_ROWS_SQL})
+"""
+
+LOGIN_ALERT_UNION_SQL = f"""
+SELECT 'burst' AS detector, user_id, first_fail_ts, last_fail_ts, last_seq, fail_count, msg
+FROM ({_LOGIN_BURST_ROWS_SQL})
+UNION ALL
+SELECT 'pairs', user_id, first_fail_ts, last_fail_ts, last_seq, 2, msg FROM ({LOGIN_PAIRS_SQL})
+UNION ALL
+SELECT 'sequence', user_id, first_fail_ts, last_fail_ts, last_seq, 3, msg FROM ({LOGIN_SEQUENCE_SQL})
+"""
+
+LOGIN_ATTACK_BY_IP_SQL = """
+SELECT ip, make_timestamp(h * 3600000000) AS window_start, count(*) AS failures,
+       count(DISTINCT user_id) AS users
+FROM (SELECT DISTINCT seq, ip, user_id, epoch_s // 3600 AS h FROM login_events
+      WHERE event_type = 'fail' AND ip IS NOT NULL)
+GROUP BY ip, h
+"""

@@ -78,3 +78,49 @@ def epoch_to_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(shop.select(F.lit("shop_events").alias("source"), "seq",
                                      F.timestamp_seconds("epoch_s").alias("event_time"),
                                      local_day_ms(F.col("epoch_s") * 1000).alias("day_utc8"))))
+
+
+# Reference SQL (DuckDB) for the app-promotion queries. The one-day windows
+# every five seconds are expanded naively, 17,280 rows per event.
+_MARKET_WINDOWS_SQL = """
+WITH kept AS (
+    SELECT DISTINCT seq, channel, behavior, epoch_ms FROM market_events
+    WHERE behavior IS NULL OR behavior <> 'uninstall'
+), win AS (
+    SELECT (epoch_ms // 5000 + k) * 5000 AS end_ms, channel, behavior
+    FROM kept, range(1, 17281) t(k)
+)
+"""
+
+MARKET_CHANNEL_SQL = _MARKET_WINDOWS_SQL + """
+SELECT make_timestamp((end_ms - 86400000) * 1000) AS window_start,
+       make_timestamp(end_ms * 1000) AS window_end, channel, behavior, count(*) AS cnt
+FROM win GROUP BY end_ms, channel, behavior
+"""
+
+MARKET_TOTAL_SQL = _MARKET_WINDOWS_SQL + """
+SELECT make_timestamp((end_ms - 86400000) * 1000) AS window_start,
+       make_timestamp(end_ms * 1000) AS window_end, count(*) AS cnt
+FROM win GROUP BY end_ms
+"""
+
+MARKET_DAILY_DEVICES_SQL = """
+WITH ev AS (
+    SELECT DISTINCT seq, user_id, behavior, channel,
+           CAST(make_timestamp((epoch_ms // 1000 + 28800) * 1000000) AS DATE) AS day
+    FROM market_events
+)
+SELECT day, channel, count(*) AS events, count(DISTINCT user_id) AS devices,
+       count(*) FILTER (WHERE behavior = 'install') AS installs
+FROM ev GROUP BY day, channel
+"""
+
+EPOCH_TO_EVENT_TIME_SQL = """
+SELECT DISTINCT 'market_events' AS source, seq, make_timestamp(epoch_ms * 1000) AS event_time,
+       CAST(make_timestamp((epoch_ms // 1000 + 28800) * 1000000) AS DATE) AS day_utc8
+FROM market_events
+UNION ALL
+SELECT DISTINCT 'shop_events' AS source, seq, make_timestamp(epoch_s * 1000000) AS event_time,
+       CAST(make_timestamp((epoch_s + 28800) * 1000000) AS DATE) AS day_utc8
+FROM shop_events
+"""

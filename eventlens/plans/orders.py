@@ -158,3 +158,92 @@ def approx_pay_delay_percentiles(spark: SparkSession, data_dir: str,
         F.percentile_approx("delay_s", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select("day", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB) for the order and receipt queries.
+_ORDER_STATUS_ROWS_SQL = """
+WITH ev AS (SELECT DISTINCT order_id, event_type, tx_id, epoch_s, seq FROM order_events),
+c AS (
+    SELECT order_id, arg_min(epoch_s, epoch_s::HUGEINT * 1000000000000 + seq) AS c_s
+    FROM ev WHERE event_type = 'create' GROUP BY order_id
+),
+p AS (
+    SELECT e.order_id, arg_min(e.epoch_s, e.epoch_s::HUGEINT * 1000000000000 + e.seq) AS p_s,
+           arg_min_null(e.tx_id, e.epoch_s::HUGEINT * 1000000000000 + e.seq) AS tx_id
+    FROM ev e LEFT JOIN c ON c.order_id = e.order_id
+    WHERE e.event_type = 'pay' AND (c.c_s IS NULL OR e.epoch_s >= c.c_s)
+    GROUP BY e.order_id
+),
+ids AS (SELECT DISTINCT order_id FROM ev WHERE event_type IN ('create', 'pay')),
+st AS (
+    SELECT ids.order_id, c.c_s, p.p_s, p.tx_id,
+           CASE WHEN c.c_s IS NULL THEN 'pay_without_create'
+                WHEN p.p_s IS NULL THEN 'unpaid'
+                WHEN p.p_s - c.c_s < 900 THEN 'paid' ELSE 'paid_late' END AS status
+    FROM ids LEFT JOIN c ON c.order_id = ids.order_id LEFT JOIN p ON p.order_id = ids.order_id
+)
+"""
+
+ORDER_PAY_TIMEOUT_SQL = _ORDER_STATUS_ROWS_SQL + """
+SELECT order_id, status, make_timestamp(c_s * 1000000) AS create_ts,
+       make_timestamp(p_s * 1000000) AS pay_ts, tx_id, p_s - c_s AS delay_s
+FROM st
+"""
+
+ORDER_STATUS_DAILY_SQL = _ORDER_STATUS_ROWS_SQL + """
+SELECT CAST(make_timestamp((coalesce(c_s, p_s) + 28800) * 1000000) AS DATE) AS day, status,
+       count(*) AS orders, avg(p_s - c_s) AS avg_delay_s
+FROM st GROUP BY ALL
+"""
+
+_PAY_RECEIPT_PAIRS_SQL = """
+WITH pays AS (
+    SELECT DISTINCT seq, order_id, tx_id, epoch_s FROM order_events
+    WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> ''
+), rec AS (SELECT DISTINCT seq, tx_id, pay_channel, epoch_s FROM pay_receipts),
+pairs AS (
+    SELECT p.tx_id, p.order_id, p.seq AS pay_seq, r.seq AS receipt_seq, p.epoch_s AS pay_s,
+           r.epoch_s AS receipt_s, r.pay_channel
+    FROM pays p JOIN rec r ON p.tx_id = r.tx_id
+     AND r.epoch_s BETWEEN p.epoch_s - 1800 AND p.epoch_s + 1800
+)
+"""
+
+PAY_RECEIPT_MATCH_SQL = _PAY_RECEIPT_PAIRS_SQL + """
+SELECT tx_id, order_id, pay_seq, receipt_seq, make_timestamp(pay_s * 1000000) AS pay_ts,
+       make_timestamp(receipt_s * 1000000) AS receipt_ts, pay_channel, 'matched' AS status
+FROM pairs
+UNION ALL
+SELECT tx_id, order_id, seq, NULL, make_timestamp(epoch_s * 1000000), NULL, NULL, 'pay_only'
+FROM pays WHERE seq NOT IN (SELECT pay_seq FROM pairs)
+UNION ALL
+SELECT tx_id, NULL, NULL, seq, NULL, make_timestamp(epoch_s * 1000000), pay_channel, 'receipt_only'
+FROM rec WHERE seq NOT IN (SELECT receipt_seq FROM pairs)
+"""
+
+PAY_CHANNEL_RECONCILIATION_SQL = _PAY_RECEIPT_PAIRS_SQL + """
+SELECT r.pay_channel, count(*) AS receipts,
+       count(*) FILTER (WHERE m.receipt_seq IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE m.receipt_seq IS NULL) AS receipt_only,
+       min(m.min_lag) AS min_lag_s, max(m.max_lag) AS max_lag_s
+FROM rec r LEFT JOIN (
+    SELECT receipt_seq, min(receipt_s - pay_s) AS min_lag, max(receipt_s - pay_s) AS max_lag
+    FROM pairs GROUP BY receipt_seq
+) m ON m.receipt_seq = r.seq
+GROUP BY r.pay_channel
+"""
+
+ORDER_PAYMENT_CHAIN_SQL = _ORDER_STATUS_ROWS_SQL + """
+, rec AS (SELECT DISTINCT seq, tx_id, pay_channel, epoch_s FROM pay_receipts)
+, m AS (
+    SELECT st.order_id, arg_min(r.epoch_s, r.epoch_s::HUGEINT * 1000000000000 + r.seq) AS r_s,
+           arg_min_null(r.pay_channel, r.epoch_s::HUGEINT * 1000000000000 + r.seq) AS pay_channel
+    FROM st JOIN rec r ON r.tx_id = st.tx_id AND r.epoch_s BETWEEN st.p_s - 1800 AND st.p_s + 1800
+    GROUP BY st.order_id
+)
+SELECT st.order_id, st.status, st.tx_id,
+       CASE WHEN st.p_s IS NULL THEN NULL WHEN m.order_id IS NULL THEN 'missing' ELSE 'matched' END
+           AS receipt_status,
+       make_timestamp(m.r_s * 1000000) AS receipt_ts, m.pay_channel
+FROM st LEFT JOIN m ON m.order_id = st.order_id
+"""

@@ -48,3 +48,37 @@ def user_activity_risk(spark: SparkSession, data_dir: str, cap: int = CAP) -> Da
              .unionByName(stack(failed, login_failures=F.col("n")))
              .unionByName(stack(seqs, sequence_alerts=F.col("n"))))
     return parts.groupBy("user_id").agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+
+
+# Reference SQL (DuckDB) for the cross-feed queries.
+REPLAY_DEDUP_SQL = """
+SELECT DISTINCT user_id, item_id, category_id, behavior, epoch_s, seq FROM shop_events
+"""
+
+USER_ACTIVITY_RISK_SQL = """
+WITH shop AS (SELECT DISTINCT seq, user_id, behavior FROM shop_events),
+clicks AS (
+    SELECT user_id, row_number() OVER (
+        PARTITION BY user_id, ad_id, (epoch_s + 28800) // 86400 ORDER BY epoch_s, seq) AS click_no
+    FROM (SELECT DISTINCT seq, user_id, ad_id, epoch_s FROM ad_clicks)
+),
+ev AS (SELECT DISTINCT seq, user_id, epoch_s, coalesce(event_type = 'fail', false) AS is_fail
+       FROM login_events),
+lagged AS (
+    SELECT *, lag(is_fail, 1) OVER w AS f1, lag(is_fail, 2) OVER w AS f2, lag(epoch_s, 2) OVER w AS s2
+    FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq)
+),
+parts AS (
+    SELECT user_id, count(*) FILTER (WHERE behavior = 'pv') AS views, 0 AS clicks, 0 AS dropped_clicks,
+           0 AS login_failures, 0 AS sequence_alerts FROM shop GROUP BY user_id
+    UNION ALL
+    SELECT user_id, 0, count(*), count(*) FILTER (WHERE click_no > 100), 0, 0 FROM clicks GROUP BY user_id
+    UNION ALL
+    SELECT user_id, 0, 0, 0, count(*) FILTER (WHERE is_fail),
+           count(*) FILTER (WHERE is_fail AND f1 AND f2 AND epoch_s - s2 < 5) FROM lagged GROUP BY user_id
+)
+SELECT user_id, sum(views)::BIGINT AS views, sum(clicks)::BIGINT AS clicks,
+       sum(dropped_clicks)::BIGINT AS dropped_clicks, sum(login_failures)::BIGINT AS login_failures,
+       sum(sequence_alerts)::BIGINT AS sequence_alerts
+FROM parts GROUP BY user_id
+"""

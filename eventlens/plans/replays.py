@@ -173,3 +173,139 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_login_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_login_log(spark, data_dir)
+
+
+# Reference SQL (DuckDB) for the final stream tables. ``m`` is the greatest
+# event time among rows of smaller seq, as a window over the whole feed.
+def _clock_sql(table: str, time_col: str = "epoch_s") -> str:
+    return f"""
+SELECT *, max({time_col}) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+FROM (SELECT DISTINCT * FROM {table})
+"""
+
+
+WATERMARK_ASCENDING_SQL = f"""
+SELECT seq, epoch_s, m AS watermark_s, m - epoch_s AS lateness_s
+FROM ({_clock_sql('shop_events')}) WHERE epoch_s < m
+"""
+
+WATERMARK_BOUNDED_SQL = f"""
+SELECT seq, user_id, epoch_s, m - 3 AS watermark_s, m - epoch_s AS lateness_s
+FROM ({_clock_sql('login_events')}) WHERE epoch_s <= m - 3
+"""
+
+_STREAM_VIEW_WINDOWS_SQL = f"""
+WITH c AS ({_clock_sql('shop_events')}),
+win AS (
+    SELECT (epoch_s // 300 + k) * 300 AS end_s, item_id, m
+    FROM c, range(1, 13) t(k) WHERE behavior = 'pv'
+)
+"""
+
+STREAM_ITEM_VIEW_COUNTS_SQL = _STREAM_VIEW_WINDOWS_SQL + """
+SELECT make_timestamp((end_s - 3600) * 1000000) AS window_start,
+       make_timestamp(end_s * 1000000) AS window_end, item_id, count(*) AS cnt
+FROM win WHERE m IS NULL OR end_s > m GROUP BY end_s, item_id
+"""
+
+STREAM_HOT_ITEMS_SQL = _STREAM_VIEW_WINDOWS_SQL + """
+, cnt AS (SELECT end_s, item_id, count(*) AS cnt FROM win WHERE m IS NULL OR end_s > m
+          GROUP BY end_s, item_id)
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY cnt DESC, item_id) AS rank FROM cnt
+)
+SELECT make_timestamp(end_s * 1000000) AS window_end, rank::INTEGER AS rank, item_id, cnt
+FROM ranked WHERE rank <= 5
+"""
+
+STREAM_LATE_DATA_SQL = _STREAM_VIEW_WINDOWS_SQL + """
+SELECT make_timestamp(end_s * 1000000) AS window_end, item_id, count(*) AS dropped
+FROM win WHERE end_s <= m GROUP BY end_s, item_id
+"""
+
+STREAM_PAGE_VIEWS_SQL = f"""
+SELECT make_timestamp(h * 3600000000) AS window_start,
+       make_timestamp((h + 1) * 3600000000) AS window_end, count(*) AS pv
+FROM (SELECT epoch_s // 3600 AS h, m FROM ({_clock_sql('shop_events')}) WHERE behavior = 'pv')
+WHERE m IS NULL OR (h + 1) * 3600 > m - 60 GROUP BY h
+"""
+
+STREAM_UNIQUE_VISITORS_SQL = f"""
+SELECT make_timestamp(h * 3600000000) AS window_start,
+       make_timestamp((h + 1) * 3600000000) AS window_end, count(DISTINCT user_id) AS uv
+FROM (SELECT epoch_s // 3600 AS h, user_id, m FROM ({_clock_sql('shop_events')}) WHERE behavior = 'pv')
+WHERE m IS NULL OR (h + 1) * 3600 > m - 60 GROUP BY h
+"""
+
+_STREAM_MARKET_WINDOWS_SQL = f"""
+WITH c AS ({_clock_sql('market_events', 'epoch_ms')}),
+win AS (
+    SELECT (epoch_ms // 5000 + k) * 5000 AS end_ms, channel, behavior, m
+    FROM c, range(1, 17281) t(k) WHERE behavior IS NULL OR behavior <> 'uninstall'
+)
+"""
+
+STREAM_MARKET_CHANNEL_SQL = _STREAM_MARKET_WINDOWS_SQL + """
+SELECT make_timestamp((end_ms - 86400000) * 1000) AS window_start,
+       make_timestamp(end_ms * 1000) AS window_end, channel, behavior, count(*) AS cnt
+FROM win WHERE m IS NULL OR end_ms > m GROUP BY end_ms, channel, behavior
+"""
+
+STREAM_MARKET_TOTAL_SQL = _STREAM_MARKET_WINDOWS_SQL + """
+SELECT make_timestamp((end_ms - 86400000) * 1000) AS window_start,
+       make_timestamp(end_ms * 1000) AS window_end, count(*) AS cnt
+FROM win WHERE m IS NULL OR end_ms > m GROUP BY end_ms
+"""
+
+_STREAM_CLICKS_SQL = f"""
+WITH c AS ({_clock_sql('ad_clicks')}),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, (epoch_s + 28800) // 86400
+                                 ORDER BY epoch_s, seq) AS click_no,
+           CAST(make_timestamp((epoch_s + 28800) * 1000000) AS DATE) AS day
+    FROM c WHERE m IS NULL OR epoch_s >= m
+)
+"""
+
+STREAM_AD_CLICK_SQL = _STREAM_CLICKS_SQL + """
+, win AS (
+    SELECT (epoch_s // 5 + k) * 5 AS end_s, province, m
+    FROM numbered, range(1, 721) t(k) WHERE click_no <= 100
+)
+SELECT make_timestamp((end_s - 3600) * 1000000) AS window_start,
+       make_timestamp(end_s * 1000000) AS window_end, province, count(*) AS cnt
+FROM win WHERE m IS NULL OR end_s > m GROUP BY end_s, province
+"""
+
+STREAM_CLICK_BLACKLIST_SQL = _STREAM_CLICKS_SQL + """
+SELECT user_id, ad_id, day, make_timestamp(epoch_s * 1000000) AS warn_ts, seq AS warn_seq,
+       'Click ad over 100 times today.' AS msg
+FROM numbered WHERE click_no = 101
+"""
+
+
+def _in_time_sql(table: str, delay: int) -> str:
+    return f"SELECT * EXCLUDE (m) FROM ({_clock_sql(table)}) WHERE m IS NULL OR epoch_s > m - {delay}"
+
+
+def _login_stream_sql(batch_sql: str) -> str:
+    return batch_sql.replace("FROM login_events", f"FROM ({_in_time_sql('login_events', 3)})", 1)
+
+
+def _stream_sql_from(batch_sql: str, table: str, delay: int) -> str:
+    return batch_sql.replace(f"FROM {table}", f"FROM ({_in_time_sql(table, delay)})", 1)
+
+
+def _stream_login_sqls():
+    from eventlens.plans import logins as L
+    return (_login_stream_sql(L.LOGIN_BURST_SQL), _login_stream_sql(L.LOGIN_PAIRS_SQL),
+            _login_stream_sql(L.LOGIN_SEQUENCE_SQL))
+
+
+STREAM_LOGIN_BURST_SQL, STREAM_LOGIN_PAIRS_SQL, STREAM_LOGIN_SEQUENCE_SQL = _stream_login_sqls()
+STREAM_ORDER_PAY_TIMEOUT_SQL = _stream_sql_from(O.ORDER_PAY_TIMEOUT_SQL, "order_events", 3600)
+STREAM_PAY_RECEIPT_MATCH_SQL = _stream_sql_from(
+    _stream_sql_from(O.PAY_RECEIPT_MATCH_SQL, "order_events", 3600), "pay_receipts", 3600)
+STREAM_REPLAY_DEDUP_SQL = """
+SELECT DISTINCT user_id, item_id, category_id, behavior, epoch_s, seq FROM shop_events
+"""

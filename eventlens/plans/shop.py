@@ -96,3 +96,63 @@ def write_hot_items(spark: SparkSession, data_dir: str, out_dir: str, n: int = T
             .text(f"{out_dir}/hot_items_report"))
     finally:
         ranked.unpersist()
+
+
+# Reference SQL (DuckDB) for the shop-event queries. Sliding windows are
+# expanded naively, one row per view and window, so they do not share the
+# pane method of the Spark plans.
+_VIEW_WINDOWS_SQL = """
+WITH views AS (
+    SELECT DISTINCT seq, user_id, item_id, category_id, epoch_s
+    FROM shop_events WHERE behavior = 'pv'
+), win AS (
+    SELECT (epoch_s // 300 + k) * 300 AS end_s, item_id, category_id
+    FROM views, range(1, 13) t(k)
+)
+"""
+
+ITEM_VIEW_COUNTS_SQL = _VIEW_WINDOWS_SQL + """
+SELECT make_timestamp((end_s - 3600) * 1000000) AS window_start,
+       make_timestamp(end_s * 1000000) AS window_end, item_id, count(*) AS cnt
+FROM win GROUP BY end_s, item_id
+"""
+
+HOT_ITEMS_SQL = _VIEW_WINDOWS_SQL + """
+, cnt AS (SELECT end_s, item_id, count(*) AS cnt FROM win GROUP BY end_s, item_id)
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY cnt DESC, item_id) AS rank FROM cnt
+)
+SELECT make_timestamp(end_s * 1000000) AS window_end, rank::INTEGER AS rank, item_id, cnt
+FROM ranked WHERE rank <= 5
+"""
+
+HOT_CATEGORIES_SQL = _VIEW_WINDOWS_SQL + """
+, cnt AS (SELECT end_s, category_id, count(*) AS cnt FROM win
+          WHERE category_id IS NOT NULL GROUP BY end_s, category_id)
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY cnt DESC, category_id) AS rank FROM cnt
+)
+SELECT make_timestamp(end_s * 1000000) AS window_end, rank::INTEGER AS rank, category_id, cnt
+FROM ranked WHERE rank <= 5
+"""
+
+HOT_ITEMS_REPORT_SQL = _VIEW_WINDOWS_SQL + """
+, cnt AS (SELECT end_s, item_id, count(*) AS cnt FROM win GROUP BY end_s, item_id)
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY cnt DESC, item_id) AS rank FROM cnt
+)
+SELECT make_timestamp(end_s * 1000000) AS window_end,
+       'window end: ' || strftime(make_timestamp(end_s * 1000000), '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('NO' || rank || chr(9) || 'item_id = ' || item_id || chr(9) || 'views = ' || cnt || chr(10),
+                     '' ORDER BY rank)
+       || repeat('=', 34) || chr(10) || chr(10) AS report
+FROM ranked WHERE rank <= 5 GROUP BY end_s
+"""
+
+FORMAT_WINDOW_BOUNDS_SQL = _VIEW_WINDOWS_SQL + """
+SELECT DISTINCT make_timestamp((end_s - 3600) * 1000000) AS window_start,
+       make_timestamp(end_s * 1000000) AS window_end,
+       strftime(make_timestamp((end_s - 3600) * 1000000), '%Y-%m-%d %H:%M:%S') || '.0' AS start_text,
+       strftime(make_timestamp(end_s * 1000000), '%Y-%m-%d %H:%M:%S') || '.0' AS end_text
+FROM win
+"""

@@ -104,3 +104,35 @@ def approx_hot_items_daily(spark: SparkSession, data_dir: str,
     return (per_item.join(totals, "day")
                     .where(F.col("est_views") >= F.col("_n") * F.lit(share))
                     .select("day", "item_id", "est_views"))
+
+
+# Reference SQL (DuckDB) for the traffic queries.
+PAGE_VIEWS_SQL = """
+SELECT make_timestamp(h * 3600000000) AS window_start,
+       make_timestamp((h + 1) * 3600000000) AS window_end, count(*) AS pv
+FROM (SELECT DISTINCT seq, epoch_s // 3600 AS h FROM shop_events WHERE behavior = 'pv')
+GROUP BY h
+"""
+
+UNIQUE_VISITORS_SQL = """
+SELECT make_timestamp(h * 3600000000) AS window_start,
+       make_timestamp((h + 1) * 3600000000) AS window_end, count(DISTINCT user_id) AS uv
+FROM (SELECT user_id, epoch_s // 3600 AS h FROM shop_events WHERE behavior = 'pv')
+GROUP BY h
+"""
+
+DAILY_TRAFFIC_SQL = """
+WITH views AS (
+    SELECT DISTINCT seq, user_id, item_id,
+           CAST(make_timestamp((epoch_s + 28800) * 1000000) AS DATE) AS day
+    FROM shop_events WHERE behavior = 'pv'
+), per_item AS (
+    SELECT day, item_id, count(*) AS n,
+           row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, item_id) AS r
+    FROM views GROUP BY day, item_id
+)
+SELECT v.day, count(*) AS pv, count(DISTINCT user_id) AS uv,
+       any_value(p.item_id) AS top_item_id, any_value(p.n) AS top_item_views
+FROM views v JOIN per_item p ON p.day = v.day AND p.r = 1
+GROUP BY v.day
+"""
