@@ -47,19 +47,28 @@ def scan_text_lines(spark: SparkSession, data_dir: str, feed: str = "user_behavi
     return feed_lines(spark, data_dir, feed).select("file_name", "line_no", "value")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Read text files as (file_name, line_no, value), line_no 1-based per file.
 
+    Lines end at ``line_sep`` only, so a CR before it stays in the value and
+    the parse rules decide what to do with it.
+    """
+    raw = (spark.read.option("lineSep", line_sep).text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_block"), "value"))
+    return number_lines(raw)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give rows of (file_name, _block, value) their 1-based line number per file.
+
     Files are read in parallel splits. Within a split, rows keep file order
     and ``monotonically_increasing_id`` rises by one per row, so a row's
     place in its split is its id minus the split's first id. Lines per split
     (one row per split) give each split its starting line through a running
     sum over the splits of a file.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_id"), "value"))
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"),
                                                     F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
