@@ -24,11 +24,15 @@ by the time span divided by ``slide`` whatever the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.scan import running_aggregate, with_previous
+
 # Up to this many windows per pane the explode method is used.
 EXPAND_LIMIT = 64
+# Slides per chunk of a key's timeline in the running count.
+CHUNK_SLIDES = 720
 
 
 def pane_of(t: Column, slide: int) -> Column:
@@ -86,21 +90,32 @@ def count_over_ranges(df: DataFrame, keys: list[str], size: int, slide: int,
 
 
 def _running_delta_counts(ranges: DataFrame, keys: list[str], slide: int,
-                          out: str) -> DataFrame:
+                          out: str, chunk_slides: int = CHUNK_SLIDES) -> DataFrame:
+    """Running count per key over change points, spread over window ends.
+
+    The running sum and the next change point are chunked scans (see
+    ``eventlens.operators.scan``): each key's timeline is cut into chunks of
+    ``chunk_slides`` slides, so no task holds a whole key, nor, for totals
+    without keys, the whole timeline.
+    """
     enter = ranges.select(*keys, F.col("_first_end").alias("_t"), F.col("_n").alias("_d"))
     leave = ranges.select(*keys, (F.col("_last_end") + F.lit(slide)).alias("_t"),
                           (-F.col("_n")).alias("_d"))
     deltas = (enter.unionByName(leave)
                    .groupBy(*keys, "_t").agg(F.sum("_d").alias("_d"))
                    .where(F.col("_d") != 0))
-    order = Window.partitionBy(*keys).orderBy("_t")
-    run = (deltas
-           .withColumn("_c", F.sum("_d").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_next", F.lead("_t").over(order))
-           .where(F.col("_c") > 0))
-    return run.select(
-        *keys,
-        F.explode(F.sequence("_t", F.col("_next") - F.lit(slide),
+    # Keys travel as one struct: it is never NULL, and structs with equal
+    # (also NULL) fields join, so a NULL key value keeps its own group.
+    deltas = deltas.select(F.struct(*keys).alias("_k"), "_t", "_d")
+    span = F.lit(slide * chunk_slides)
+    run = running_aggregate(deltas, ["_k"], ["_t"], F.col("_d"), "_c", how="sum",
+                            chunk=F.floor(F.col("_t") / span).cast("long"))
+    # The next change point is the previous one in reversed time order.
+    run = with_previous(run.withColumn("_rt", -F.col("_t")), ["_k"], ["_rt"], ["_t"], 1,
+                        chunk=F.floor(F.col("_rt") / span).cast("long"))
+    return run.where(F.col("_c") > 0).select(
+        *[F.col("_k")[k].alias(k) for k in keys],
+        F.explode(F.sequence("_t", F.col("prev1__t") - F.lit(slide),
                              F.lit(slide).cast("long"))).alias("window_end"),
         F.col("_c").alias(out))
 
