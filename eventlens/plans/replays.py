@@ -8,8 +8,9 @@ plans compute that final table directly, in batch, with the same operators
 as the batch jobs: rows that the stream ignores are removed, and windows
 that had closed when a row arrived do not count it.
 
-The runners in ``eventlens.streaming`` produce the same tables
-incrementally with Structured Streaming; tests hold the two equal.
+The runners in ``eventlens.streaming.runners`` produce the page-view,
+dedup and file-ingest tables incrementally with Structured Streaming; tests
+hold them equal to the plans here.
 """
 
 from __future__ import annotations
