@@ -116,6 +116,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     exact = (printed.withColumn("label", label).join(collided.withColumn("hit", F.lit(True)), "label", "left")
              .withColumn("digest", F.when(F.col("hit"), F.col("text_sha256")).otherwise("")))
     key = [*key, "digest"]
-    keepers = exact.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Written out so that the join deals both sides anew and can split a group of very many copies.
+    keepers = materialize(exact.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "keepers")
     return exact.join(keepers, key).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
