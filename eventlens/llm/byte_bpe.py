@@ -26,7 +26,7 @@ from eventlens.llm.text import map_text, with_columns
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BIT = [1 << k for k in range(256)]
-_CACHED_PIECES = 300_000
+_CACHED_WORDS = 600_000
 _CACHED_LENGTH = 64
 _PART_CHARS = 1 << 20
 
@@ -79,7 +79,7 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pattern = regex.compile(pattern)
         self.queue = RankQueue(max(self.tokens, default=0) + 1)
-        # Pieces seen lately and before that; a piece in neither is merged anew.
+        # Words and pieces seen lately, and before that; what is in neither is merged anew.
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -117,16 +117,30 @@ class ByteBpe:
         return out
 
     def _packed(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
+        """The packed ids of one piece of the split."""
+        ids = self.cache.get(piece) or self.older.get(piece)
         if ids is None:
             merged = self.merge(piece.encode("utf-8", "surrogatepass"))
             ids = struct.pack(f"<{len(merged)}I", *merged)
-        if len(piece) <= _CACHED_LENGTH:
-            if len(self.cache) >= _CACHED_PIECES:
-                self.older, self.cache = self.cache, {}
-            self.cache[piece] = ids
+        self._keep(piece, ids)
         return ids
 
+    def _keep(self, key: str, ids: bytes) -> None:
+        # What ends in white space may continue in the next word, so it is never taken for one.
+        if len(key) <= _CACHED_LENGTH and not key[-1].isspace():
+            self.cache[key] = ids
+
+    def _learn(self, words: set[str]) -> bool:
+        """Encode new words; False if one of them cannot be encoded apart from the next."""
+        for word in words:
+            ids = self.older.get(word)
+            if ids is None:
+                if word[-1:].isspace():
+                    return False
+                ids = b"".join(map(self._packed, self.pattern.findall(word)))
+            self.cache[word] = ids
+        return True
+
     def _parts(self, text: str) -> Iterator[str]:
         """Cut a long text before white space that follows other text; no piece spans such a place."""
         start = 0
@@ -142,8 +156,16 @@ class ByteBpe:
         """The text's token ids as little-endian unsigned 32-bit integers."""
         out = []
         for part in self._parts(text):
-            known, new = self.cache.get, self._packed
-            out += [known(piece) or new(piece) for piece in self.pattern.findall(part)]
+            # Text before white space is encoded apart from what follows, so words can be looked up whole.
+            words = part.replace(" ", "\x1f ").replace("\n", "\x1f\n").split("\x1f")
+            new = set(words).difference(self.cache)
+            if new and len(self.cache) + len(new) > _CACHED_WORDS:
+                self.older, self.cache = self.cache, {}
+                new = set(words)
+            if "\x1f" not in part and self._learn(new):
+                out += map(self.cache.__getitem__, words)
+            else:
+                out += map(self._packed, self.pattern.findall(part))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> bytes:

@@ -33,6 +33,8 @@ PERCENT = 75
 FREQUENT_PARTS = 1 << 20
 # Prefix shingles that one task looks through for repeated ones.
 BUCKET_ENTRIES = 1 << 18
+# Slots that tell which documents take part in a comparison; sent to all tasks.
+SLOTS = 4_194_301
 
 
 def _prints(shingles: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,21 +96,21 @@ def _prefixes(docs: DataFrame, frequent: DataFrame, total: int, words: int, perc
         bucket = spread.astype(np.int64) + np.where(often > 0, buckets, 0)
         order = np.argsort(bucket, kind="stable")
         found, start = np.unique(bucket[order], return_index=True)
-        packed = [x[order] for x in (shingles, own[row], size[row], place)]
+        packed = [x[order] for x in (shingles, own[row], size[row].astype(np.int32), place.astype(np.int32))]
         stop = [*start[1:], len(order)]
         return pa.RecordBatch.from_arrays(
             [pa.array(found), *(pa.array([x[i:j].tobytes() for i, j in zip(start, stop, strict=True)], pa.binary()) for x in packed)],
             names=["bucket", "shingle", "set", "size", "place"])
 
     def repeated(group: pa.Table) -> pa.Table:
-        shingle, own, size, place = (np.frombuffer(b"".join(group.column(c).to_pylist()), np.int64)
-                                     for c in ("shingle", "set", "size", "place"))
+        shingle, own, size, place = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in
+                                     (("shingle", np.int64), ("set", np.int64), ("size", np.int32), ("place", np.int32)))
         if group.column("bucket")[0].as_py() < buckets:
             order = np.argsort(shingle)
             same = shingle[order[1:]] == shingle[order[:-1]]
             order = order[np.append(same, False) | np.insert(same, 0, False)]
             shingle, own, size, place = shingle[order], own[order], size[order], place[order]
-        return pa.table({"shingle": shingle, "set": own, "size": size, "place": place})
+        return pa.table({"shingle": shingle, "set": own, "size": size.astype(np.int64), "place": place.astype(np.int64)})
 
     packed = map_text(docs.select("text"), "text", cut, "bucket long, shingle binary, set binary, size binary, place binary")
     return packed.groupBy("bucket").applyInArrow(repeated, "shingle long, set long, size long, place long")
@@ -138,17 +140,22 @@ def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of sets that are similar, as links ``a``, ``b`` between their documents."""
     pairs = materialize(pairs.distinct(), "candidates")
-    needed = pairs.select(F.explode(F.array("x", "y")).alias("set")).distinct().join(classes, "set")
+    needed = materialize(pairs.select(F.explode(F.array("x", "y")).alias("set")).distinct().join(classes, "set")
+                         .select("set", F.col("first_id").alias("doc_id")), "candidate-documents")
+    # A small table of slots spares most other documents the work; the join below is exact.
+    slots = np.zeros(SLOTS, bool)
+    slots[needed.select(F.pmod("doc_id", F.lit(SLOTS)).alias("slot")).distinct().toPandas().slot.to_numpy(np.int64)] = True
+    shared = docs.sparkSession.sparkContext.broadcast(slots)
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
+        batch = batch.filter(pa.array(shared.value[batch.column("doc_id").to_numpy() % SLOTS]))
         shingles, at = shingle_sets(batch.column("text"), words)
         packed = [shingles[i:j].tobytes() for i, j in zip(at[:-1], at[1:], strict=True)]
         return pa.RecordBatch.from_arrays(
-            [batch.column("set"), batch.column("doc_id"), pa.array(_prints(shingles, at)[0]), pa.array(packed, pa.binary())],
-            names=["set", "doc_id", "own", "shingles"])
-    texts = docs.join(needed.select("set", F.col("first_id").alias("doc_id")), "doc_id").select("set", "doc_id", "text")
-    held = materialize(map_text(texts, "text", sets, "set long, doc_id long, own long, shingles binary")
-                       .where("own = set").dropDuplicates(["doc_id"]), "shingle-sets")
+            [batch.column("doc_id"), pa.array(_prints(shingles, at)[0]), pa.array(packed, pa.binary())],
+            names=["doc_id", "set", "shingles"])
+    held = materialize(map_text(docs, "text", sets, "doc_id long, set long, shingles binary")
+                       .join(needed, ["doc_id", "set"]), "shingle-sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

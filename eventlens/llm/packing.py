@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from eventlens.llm.storage import materialize
 from eventlens.llm.text import map_text
 
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 500_000
 SEARCH_STEPS = 2000
 
 
@@ -145,7 +145,7 @@ def _slots(plan: list[tuple[list[int], int]]) -> tuple[np.ndarray, np.ndarray, n
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a tokenizer that drops white space.
+    """Encodes texts word by word with a tokenizer that drops white space and case.
 
     For such a tokenizer a text's ids are those of its words one after another,
     so each frequent word is encoded once for each worker.
@@ -154,29 +154,63 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of the text as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.cache)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # Words seen lately, and before that.
+        self.cache: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        split = [text.encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        words = set().union(*split)
+        new = words.difference(self.cache)
         if new:
             if len(self.cache) + len(new) > _CACHED_WORDS:
                 self.older, self.cache = self.cache, {}
-                new = set(words)
+                new = words
             self._learn(new)
-        return b"".join(map(self.cache.__getitem__, words))
+        return [b"".join(map(self.cache.__getitem__, own)) for own in split]
 
-    def _learn(self, words: set[str]) -> None:
-        unknown = []
+    def _learn(self, words: set[bytes]) -> None:
+        ended, plain, other = [], set(), []
         for word in words:
             ids = self.older.get(word)
-            if ids is None:
-                unknown.append(word)
-            else:
+            if ids is not None:
                 self.cache[word] = ids
-        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
+                continue
+            # A full stop or comma after a letter is always a token of its own.
+            bare = word.rstrip(b".,")
+            if bare.decode("utf-8", "replace").isalpha():
+                if bare != word:
+                    ended.append((word, bare, word[len(bare):]))
+                    other += () if ended[-1][2] in self.cache else (ended[-1][2],)
+                if bare not in self.cache:
+                    plain.add(bare)
+            else:
+                other.append(word)
+        self._encode_letters(sorted(plain))
+        self._encode_each(other)
+        for word, bare, end in ended:
+            self.cache[word] = self.cache[bare] + self.cache[end]
+
+    def _encode_letters(self, words: list[bytes]) -> None:
+        """Encode words of letters alone in one call and cut the result at each word."""
+        [found] = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        stops = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(stops) != len(words):
+            self._encode_each(words)
+            return
+        packed, start = ids.tobytes(), 0
+        for word, stop in zip(words, stops.tolist(), strict=True):
+            self.cache[word] = packed[start:stop]
+            start = stop
+
+    def _encode_each(self, words: list[bytes]) -> None:
+        texts = [word.decode() for word in words]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             self.cache[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
 
@@ -202,8 +236,8 @@ def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ca
         if not made:
             made.append(WordTokenizer(definition.value))
         row, start, ids = [], [], []
-        for i, value in enumerate(batch.column(1).to_pylist()):
-            whole = made[0].encode(value or "") + end
+        for i, coded in enumerate(made[0].encode([value or "" for value in batch.column(1).to_pylist()])):
+            whole = coded + end
             for at in range(0, len(whole), size):
                 row.append(i)
                 start.append(at // 4)

@@ -120,7 +120,7 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _learn_regions(classes: DataFrame) -> dict[tuple, np.ndarray]:
+def _learn_regions(classes: DataFrame, overlap: int) -> dict[tuple, np.ndarray]:
     """Region centres for each label and vector length, from a bounded sample."""
     total = classes.count()
     sample = (classes.select("label", "vector", "node").orderBy(F.xxhash64("node"), "node").limit(SAMPLE_ROWS)).toPandas()
@@ -131,7 +131,8 @@ def _learn_regions(classes: DataFrame) -> dict[tuple, np.ndarray]:
     for key, found in groups.items():
         vectors = unit(np.array(found, float))
         expected = len(found) * total / max(len(sample), 1)
-        count = int(np.clip(expected / (SLICE_ROWS / 2), 1, max(1, len(found) // 8)))
+        # With its overlap an average region fills one slice.
+        count = int(np.clip(expected * overlap / SLICE_ROWS, 1, max(1, len(found) // 8)))
         own = vectors[np.linspace(0, len(vectors) - 1, count).astype(int)]
         for _ in range(6):
             nearest = (vectors @ own.T).argmax(axis=1)
@@ -145,7 +146,7 @@ def _learn_regions(classes: DataFrame) -> dict[tuple, np.ndarray]:
 
 def _search(classes: DataFrame, threshold: float, overlap: int, beam: int) -> DataFrame:
     """For every distinct vector: copies of its neighbours, and a link that keeps groups together."""
-    centres = classes.sparkSession.sparkContext.broadcast(_learn_regions(classes))
+    centres = classes.sparkSession.sparkContext.broadcast(_learn_regions(classes, overlap))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
