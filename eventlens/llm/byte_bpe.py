@@ -14,6 +14,7 @@ import base64
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ from eventlens.llm.text import map_text, with_columns
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BIT = [1 << k for k in range(256)]
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 400_000
 _CACHED_LENGTH = 64
 _PART_CHARS = 1 << 20
 
@@ -172,17 +173,17 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
+@lru_cache(maxsize=1)
+def _coder(ranks_file: bytes, pattern: str) -> ByteBpe:
+    """A worker's coder, kept from task to task with the words it has seen."""
+    return ByteBpe(ranks_file, pattern)
+
+
 def _shared(df: DataFrame, ranks_path: str, pattern: str):
-    """Sends the vocabulary file to the tasks; each worker builds its tables once."""
+    """Sends the vocabulary file to the tasks and gives each its worker's coder."""
     with open(ranks_path, "rb") as file:
         content = df.sparkSession.sparkContext.broadcast(file.read())
-    made: list[ByteBpe] = []
-
-    def get() -> ByteBpe:
-        if not made:
-            made.append(ByteBpe(content.value, pattern))
-        return made[0]
-    return get
+    return lambda: _coder(content.value, pattern)
 
 
 def default_ranks() -> str:

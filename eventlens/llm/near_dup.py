@@ -3,8 +3,8 @@
 Two sets can only be similar enough if they share one of the rarest shingles of
 each (their prefixes). So documents are joined on prefix shingles alone. Pairs
 whose sizes, or whose places of the shared shingle, rule out the similarity are
-dropped; the rest are verified once on the whole sets, starting with a cheap
-bound on how much the remaining shingles can overlap.
+dropped, and so are pairs whose other shingles are spread too differently over
+the range of hashes. The rest are verified once on the whole sets.
 
 Documents with equal sets stand for each other, so copies are never paired.
 Within a group of near copies most links follow from links to one member:
@@ -35,6 +35,8 @@ FREQUENT_PARTS = 1 << 20
 BUCKET_ENTRIES = 1 << 18
 # Slots that tell which documents take part in a comparison; sent to all tasks.
 SLOTS = 4_194_301
+# Ranges of hashes in which a set's shingles are counted to tell sets apart early.
+RANGES = 128
 
 
 def _prints(shingles: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +48,13 @@ def _prints(shingles: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out[0], out[1]
 
 
+def _shapes(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many of each row's shingles fall into each range of hashes, 255 at most."""
+    rows = len(at) - 1
+    place = row_of(at) * RANGES + (shingles >> np.uint64(57)).astype(np.int64)
+    return np.minimum(np.bincount(place, minlength=rows * RANGES), 255).astype(np.uint8).reshape(rows, RANGES)
+
+
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
     """A row for each document's set, and one for each shingle repeated within a batch."""
     def summarise(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -56,10 +65,11 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
         no_document, no_shingle = pa.nulls(len(values), pa.int64()), pa.nulls(batch.num_rows, pa.int64())
         columns = {"doc_id": (batch.column(0), no_document), "size": (pa.array(np.diff(at)), no_document),
                    "set": (pa.array(first), no_document), "check": (pa.array(second), no_document),
+                   "shape": (pa.array([x.tobytes() for x in _shapes(shingles, at)], pa.binary()), pa.nulls(len(values), pa.binary())),
                    "shingle": (no_shingle, pa.array(values)), "times": (no_shingle, pa.array(times))}
         return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns.values()], names=list(columns))
     return map_text(docs, "text", summarise,
-                    "doc_id long, size long, set long, check long, shingle long, times long")
+                    "doc_id long, size long, set long, check long, shape binary, shingle long, times long")
 
 
 def _prefixes(docs: DataFrame, frequent: DataFrame, total: int, words: int, percent: int) -> DataFrame:
@@ -127,11 +137,6 @@ def _may_match(x: str, y: str, percent: int) -> Column:
 def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets have a Jaccard similarity of ``percent`` or more."""
     needed = -(-(len(one) + len(two)) * percent // (100 + percent))
-    # Sets differ at least by what their counts in sixteen ranges of hashes differ.
-    edges = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
-    counts = [np.diff(np.searchsorted(x, edges), prepend=0, append=len(x)) for x in (one, two)]
-    if np.abs(counts[0] - counts[1]).sum() > len(one) + len(two) - 2 * needed:
-        return False
     both = np.concatenate([one, two])
     both.sort()
     return int((both[1:] == both[:-1]).sum()) >= needed
@@ -139,8 +144,18 @@ def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of sets that are similar, as links ``a``, ``b`` between their documents."""
-    pairs = materialize(pairs.distinct(), "candidates")
-    needed = materialize(pairs.select(F.explode(F.array("x", "y")).alias("set")).distinct().join(classes, "set")
+    def compare_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sets differ at least by what their counts in each range of hashes differ.
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int64)
+                        for c in ("shape_x", "shape_y"))
+            sizes = batch.column("sizes").to_numpy()
+            needed = -(-sizes * percent // (100 + percent))
+            yield batch.select(["x", "y"]).filter(pa.array(np.abs(one - two).sum(axis=1) <= sizes - 2 * needed))
+    known = [classes.select(F.col("set").alias(c), F.col("shape").alias(f"shape_{c}"), F.col("size").alias(f"size_{c}")) for c in "xy"]
+    shaped = pairs.distinct().join(known[0], "x").join(known[1], "y").withColumn("sizes", F.col("size_x") + F.col("size_y"))
+    pairs = materialize(shaped.select("x", "y", "shape_x", "shape_y", "sizes").mapInArrow(compare_shapes, "x long, y long"), "candidates")
+    needed = materialize(pairs.select(F.explode(F.array("x", "y")).alias("set")).distinct().join(classes.select("set", "first_id"), "set")
                          .select("set", F.col("first_id").alias("doc_id")), "candidate-documents")
     # A small table of slots spares most other documents the work; the join below is exact.
     slots = np.zeros(SLOTS, bool)
@@ -181,14 +196,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     summaries = materialize(_summaries(rows, words), "shingle-summaries")
-    sized = summaries.where("shingle is null").select("doc_id", "size", "set", "check")
+    sized = summaries.where("shingle is null").select("doc_id", "size", "set", "check", "shape")
     total = sized.agg(F.sum("size")).first()[0] or 0
     frequent = (summaries.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
                 .where(F.col("times") > total / FREQUENT_PARTS))
     linkable = rows.where("doc_id is not null")
     postings = materialize(_prefixes(linkable, frequent, total, words, percent).distinct(), "prefixes")
     classes = materialize(sized.where("size > 0 and doc_id is not null").groupBy("set", "check")
-                          .agg(F.min("doc_id").alias("first_id")), "equal-sets")
+                          .agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("shape").alias("shape")), "equal-sets")
 
     # First try every set against one other for each shingle that they share.
     heads = postings.groupBy("shingle").agg(F.min(F.struct("place", "set", "size")).alias("head"))
@@ -215,6 +230,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     found = (classes.join(groups, classes.first_id == groups.id, "left")
              .select("set", "check", F.coalesce("component", "first_id").alias("component")))
-    return (sized.join(found, ["set", "check"], "left")
+    return (sized.drop("shape").join(found, ["set", "check"], "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 from eventlens.llm.storage import materialize
 from eventlens.llm.text import map_text
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 250_000
 SEARCH_STEPS = 2000
 
 
@@ -214,6 +215,12 @@ class WordTokenizer:
             self.cache[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """A worker's tokenizer, kept from task to task with the words it has seen."""
+    return WordTokenizer(definition)
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -229,14 +236,12 @@ def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ca
     """
     with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    made: list[WordTokenizer] = []
     end, size = end_id.to_bytes(4, "little"), 4 * capacity
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not made:
-            made.append(WordTokenizer(definition.value))
+        tokenizer = _tokenizer(definition.value)
         row, start, ids = [], [], []
-        for i, coded in enumerate(made[0].encode([value or "" for value in batch.column(1).to_pylist()])):
+        for i, coded in enumerate(tokenizer.encode([value or "" for value in batch.column(1).to_pylist()])):
             whole = coded + end
             for at in range(0, len(whole), size):
                 row.append(i)
