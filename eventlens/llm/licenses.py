@@ -87,25 +87,33 @@ class Scanner:
         return min(found, key=lambda f: (-f[0], f[1])) if found else None
 
     def scan(self, text: str) -> Iterator[Match]:
-        """The best passage for each place: single lines, then runs of lines up to the longest template."""
+        """The notices of a text from top to bottom, none overlapping another."""
         lines = text.split("\n")
         at = 0
         while at < len(lines):
-            best, size = None, 0
-            if self._starts(lines[at]):
-                passage = ""
-                for end in range(at, len(lines)):
-                    passage += " " + lines[end]
-                    pairs = bigrams(passage)
-                    if len(pairs) > self.longest or (end > at and len(pairs) == size):
-                        break
-                    size = len(pairs)
-                    found = self.best(pairs) if pairs else None
-                    if found and (best is None or found[0] > best.dice):
-                        best = Match(found[1], found[0], at, end - at + 1)
+            best = self._from(lines, at)
             if best:
+                # Lines before the notice may resemble it just enough; a later start may fit better.
+                others = [self._from(lines, k) for k in range(at + 1, at + best.lines)]
+                best = max([best, *filter(None, others)], key=lambda m: (m.dice, -m.line))
                 yield best
-            at += best.lines if best else 1
+            at = best.line + best.lines if best else at + 1
+
+    def _from(self, lines: list[str], at: int) -> Match | None:
+        """The best match of a run of lines that starts at one line, up to the longest template."""
+        if not self._starts(lines[at]):
+            return None
+        best, size, passage = None, 0, ""
+        for end in range(at, len(lines)):
+            passage += " " + lines[end]
+            pairs = bigrams(passage)
+            if len(pairs) > self.longest or (end > at and len(pairs) == size):
+                break
+            size = len(pairs)
+            found = self.best(pairs) if pairs else None
+            if found and (best is None or found[0] > best.dice):
+                best = Match(found[1], found[0], at, end - at + 1)
+        return best
 
     def _starts(self, line: str) -> bool:
         """Whether enough of a line's words are known from templates for it to be part of a notice."""
