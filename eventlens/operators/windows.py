@@ -24,11 +24,9 @@ by the time span divided by ``slide`` whatever the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import running_aggregate, with_previous
-
 # Up to this many windows per pane the explode method is used.
 EXPAND_LIMIT = 64
 # Slides per chunk of a key's timeline in the running count.
@@ -93,10 +91,10 @@ def _running_delta_counts(ranges: DataFrame, keys: list[str], slide: int,
                           out: str, chunk_slides: int = CHUNK_SLIDES) -> DataFrame:
     """Running count per key over change points, spread over window ends.
 
-    The running sum and the next change point are chunked scans (see
-    ``eventlens.operators.scan``): each key's timeline is cut into chunks of
-    ``chunk_slides`` slides, so no task holds a whole key, nor, for totals
-    without keys, the whole timeline.
+    Each key's timeline is cut into chunks of ``chunk_slides`` slides, so no
+    task holds a whole key, nor, for totals without keys, the whole timeline.
+    One small row per chunk carries the count and the next change point over
+    from chunk to chunk.
     """
     enter = ranges.select(*keys, F.col("_first_end").alias("_t"), F.col("_n").alias("_d"))
     leave = ranges.select(*keys, (F.col("_last_end") + F.lit(slide)).alias("_t"),
@@ -107,15 +105,20 @@ def _running_delta_counts(ranges: DataFrame, keys: list[str], slide: int,
     # Keys travel as one struct: it is never NULL, and structs with equal
     # (also NULL) fields join, so a NULL key value keeps its own group.
     deltas = deltas.select(F.struct(*keys).alias("_k"), "_t", "_d")
-    span = F.lit(slide * chunk_slides)
-    run = running_aggregate(deltas, ["_k"], ["_t"], F.col("_d"), "_c", how="sum",
-                            chunk=F.floor(F.col("_t") / span).cast("long"))
-    # The next change point is the previous one in reversed time order.
-    run = with_previous(run.withColumn("_rt", -F.col("_t")), ["_k"], ["_rt"], ["_t"], 1,
-                        chunk=F.floor(F.col("_rt") / span).cast("long"))
+    chunk = F.floor(F.col("_t") / F.lit(slide * chunk_slides)).cast("long")
+    deltas = deltas.withColumn("_chunk", chunk)
+    inside = Window.partitionBy("_k", "_chunk").orderBy("_t")
+    local = deltas.withColumns({"_c": F.sum("_d").over(inside), "_next": F.lead("_t").over(inside)})
+    # A chunk starts from the count that earlier ones leave and ends where the next one starts.
+    chunks = Window.partitionBy("_k").orderBy("_chunk")
+    edges = (deltas.groupBy("_k", "_chunk").agg(F.sum("_d").alias("_sum"), F.min("_t").alias("_first"))
+             .select("_k", "_chunk", (F.sum("_sum").over(chunks) - F.col("_sum")).alias("_before"),
+                     F.lead("_first").over(chunks).alias("_after")))
+    run = local.join(edges, ["_k", "_chunk"]).select(
+        "_k", "_t", (F.col("_c") + F.col("_before")).alias("_c"), F.coalesce("_next", "_after").alias("_next"))
     return run.where(F.col("_c") > 0).select(
         *[F.col("_k")[k].alias(k) for k in keys],
-        F.explode(F.sequence("_t", F.col("prev1__t") - F.lit(slide),
+        F.explode(F.sequence("_t", F.col("_next") - F.lit(slide),
                              F.lit(slide).cast("long"))).alias("window_end"),
         F.col("_c").alias(out))
 

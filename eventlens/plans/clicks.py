@@ -3,20 +3,21 @@
 Per (user, ad, UTC+8 day), clicks are numbered in (epoch_s, seq) order.
 Clicks 1..cap are kept, click cap+1 raises one warning and is dropped, later
 clicks are dropped. Other ads and other days of the same user are counted
-separately. The numbering is a running count per (user, ad, day) that is
-chunked by event time, so a bot clicking one ad all day is spread over many
-tasks instead of one.
+separately. Jobs that need only the first clicks rank them, which lets every
+task drop the rest before the shuffle. Tagging every click takes a running
+count per (user, ad, day) instead. It is chunked by event time, so a bot clicking
+one ad all day is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import BUSINESS_ZONE, day_reset_at, local_day
 from eventlens.operators.scan import running_aggregate, time_chunk
 from eventlens.operators.windows import sliding_counts, with_window_bounds
-from eventlens.sources.tables import read_table, without_replays
+from eventlens.sources.tables import read_table, without_replays, write_table
 
 CAP = 100
 WARNING = "Click ad over 100 times today."
@@ -50,6 +51,13 @@ def tag_clicks(clicks: DataFrame, cap: int = CAP, zone: str = BUSINESS_ZONE) ->
     return numbered_clicks(clicks, zone).withColumn("kind", kind_of(F.col("click_no"), cap))
 
 
+def first_clicks(clicks: DataFrame, cap: int = CAP, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """The kept clicks and the one that raises a warning, tagged like ``tag_clicks``."""
+    order = Window.partitionBy("user_id", "ad_id", "day").orderBy("epoch_s", "seq")
+    ranked = clicks.withColumn("day", local_day("epoch_s", zone)).withColumn("click_no", F.row_number().over(order))
+    return ranked.where(F.col("click_no") <= cap + 1).withColumn("kind", kind_of(F.col("click_no"), cap))
+
+
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_replays(read_table(spark, data_dir, "ad_clicks"))
 
@@ -73,12 +81,12 @@ def warnings(tagged: DataFrame, cap: int = CAP) -> DataFrame:
 
 def click_cap(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
     """The first ``cap`` clicks per user, ad and UTC+8 day, unchanged."""
-    return kept_clicks(tag_clicks(_clicks(spark, data_dir), cap))
+    return kept_clicks(first_clicks(_clicks(spark, data_dir), cap))
 
 
 def click_blacklist(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
     """One warning per user, ad and day, on click ``cap + 1``."""
-    return warnings(tag_clicks(_clicks(spark, data_dir), cap), cap)
+    return warnings(first_clicks(_clicks(spark, data_dir), cap), cap)
 
 
 def province_counts(kept: DataFrame, size: int = HOUR, slide: int = FIVE_S,
@@ -90,18 +98,18 @@ def province_counts(kept: DataFrame, size: int = HOUR, slide: int = FIVE_S,
 
 def ad_click_job(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
     """Cap clicks, then count kept clicks per province over 1 hour every 5 s."""
-    return province_counts(kept_clicks(tag_clicks(_clicks(spark, data_dir), cap)))
+    return province_counts(kept_clicks(first_clicks(_clicks(spark, data_dir), cap)))
 
 
 def write_ad_click_job(spark: SparkSession, data_dir: str, out_dir: str, cap: int = CAP) -> None:
-    """Tag clicks once, then write warnings and province counts from that pass."""
-    tagged = tag_clicks(_clicks(spark, data_dir), cap).persist()
+    """Cap clicks once, then write kept clicks, warnings and province counts from that pass."""
+    capped = first_clicks(_clicks(spark, data_dir), cap).persist()
     try:
-        warnings(tagged, cap).write.mode("overwrite").parquet(f"{out_dir}/click_warnings")
-        province_counts(kept_clicks(tagged)).write.mode("overwrite").parquet(
-            f"{out_dir}/province_counts")
+        write_table(kept_clicks(capped), out_dir, "kept_clicks")
+        write_table(warnings(capped, cap), out_dir, "click_warnings")
+        write_table(province_counts(kept_clicks(capped)), out_dir, "province_counts")
     finally:
-        tagged.unpersist()
+        capped.unpersist()
 
 
 def local_day_boundary(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -114,11 +122,9 @@ def local_day_boundary(spark: SparkSession, data_dir: str, zone: str = BUSINESS_
 
 def ad_fraud_daily_summary(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
     """Per UTC+8 day: clicks, kept, dropped, warnings and capped users."""
-    tagged = tag_clicks(_clicks(spark, data_dir), cap)
-    per_pair = tagged.groupBy("day", "user_id", "ad_id").agg(
-        F.count(F.lit(1)).alias("_clicks"),
-        F.count(F.when(F.col("kind") == "kept", 1)).alias("_kept"),
-        F.count(F.when(F.col("kind") == "warning", 1)).alias("_warn"))
+    dated = _clicks(spark, data_dir).withColumn("day", local_day("epoch_s"))
+    per_pair = dated.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("_clicks")).withColumns(
+        {"_kept": F.least("_clicks", F.lit(cap)), "_warn": (F.col("_clicks") > cap).cast("int")})
     per_user = per_pair.groupBy("day", "user_id").agg(
         F.sum("_clicks").alias("_clicks"), F.sum("_kept").alias("_kept"),
         F.sum("_warn").alias("_warn"))

@@ -17,7 +17,7 @@ from eventlens.sources.tables import read_table, without_replays
 DAY_MS = 86_400_000
 FIVE_S_MS = 5_000
 UNINSTALL = "uninstall"
-SKETCH_RSD = 0.01
+SKETCH_BITS = 14
 
 
 def promotion_events(market: DataFrame) -> DataFrame:
@@ -59,12 +59,15 @@ def market_channel_daily_devices(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_market_devices_by_channel(spark: SparkSession, data_dir: str,
-                                     rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct devices per UTC+8 day and channel from a HyperLogLog++ sketch."""
+                                     sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Distinct devices per UTC+8 day and channel from a HyperLogLog sketch.
+
+    Ids get a prefix because the sketch would leave out an empty one.
+    """
     market = read_table(spark, data_dir, "market_events")
     return (market.withColumn("day", local_day_ms("epoch_ms"))
                   .groupBy("day", "channel")
-                  .agg(F.approx_count_distinct("user_id", rsd).cast("double")
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("id "), "user_id"), sketch_bits)).cast("double")
                         .alias("devices_estimate")))
 
 

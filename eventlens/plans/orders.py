@@ -125,8 +125,11 @@ def order_payment_chain(spark: SparkSession, data_dir: str, timeout: int = TIMEO
                                                F.col("pay_channel")).alias("r"))
     cond = ((st["tx_id"] == r["r_tx"])
             & r["r.epoch_s"].between(st["pay_s"] - bound, st["pay_s"] + bound))
-    j = st.join(r, cond, "left").groupBy("order_id", "status", "tx_id", "pay_s").agg(
-        F.min("r").alias("r"))
+    # Unpaid orders have no transaction; in the join they would all meet in one task.
+    paid = st.where(F.col("tx_id").isNotNull()).join(r, cond, "left").groupBy(
+        "order_id", "status", "tx_id", "pay_s").agg(F.min("r").alias("r"))
+    j = paid.unionByName(st.where(F.col("tx_id").isNull()).select("order_id", "status", "tx_id", "pay_s"),
+                         allowMissingColumns=True)
     receipt_status = (F.when(F.col("pay_s").isNull(), F.lit(None).cast("string"))
                        .when(F.col("r").isNull(), "missing").otherwise("matched"))
     return j.select("order_id", "status", "tx_id", receipt_status.alias("receipt_status"),

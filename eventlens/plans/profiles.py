@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.plans.clicks import CAP, numbered_clicks
+from eventlens.functions.time import local_day
+from eventlens.plans.clicks import CAP
 from eventlens.plans.logins import fail_sequences, login_events
 from eventlens.plans.shop import VIEW
 from eventlens.sources.tables import read_table, without_replays
@@ -36,10 +37,9 @@ def user_activity_risk(spark: SparkSession, data_dir: str, cap: int = CAP) -> Da
 
     shop = without_replays(read_table(spark, data_dir, "shop_events").select("user_id", "behavior", "seq"))
     views = shop.groupBy("user_id").agg(F.count(F.when(F.col("behavior") == VIEW, 1)).alias("n"))
-    clicks = numbered_clicks(without_replays(
-        read_table(spark, data_dir, "ad_clicks").select("user_id", "ad_id", "epoch_s", "seq")))
-    clicked = clicks.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
-                                            F.count(F.when(F.col("click_no") > cap, 1)).alias("d"))
+    clicks = without_replays(read_table(spark, data_dir, "ad_clicks").select("user_id", "ad_id", "epoch_s", "seq"))
+    clicked = (clicks.groupBy("user_id", "ad_id", local_day("epoch_s").alias("day")).agg(F.count(F.lit(1)).alias("c"))
+               .groupBy("user_id").agg(F.sum("c").alias("n"), F.sum(F.greatest(F.col("c") - cap, F.lit(0))).alias("d")))
     logins = login_events(spark, data_dir)
     failed = logins.groupBy("user_id").agg(F.count(F.when(F.col("is_fail"), 1)).alias("n"))
     seqs = fail_sequences(logins).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))

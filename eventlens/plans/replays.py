@@ -8,9 +8,8 @@ plans compute that final table directly, in batch, with the same operators
 as the batch jobs: rows that the stream ignores are removed, and windows
 that had closed when a row arrived do not count it.
 
-The runners in ``eventlens.streaming.runners`` produce the page-view,
-dedup and file-ingest tables incrementally with Structured Streaming; tests
-hold them equal to the plans here.
+``eventlens.streaming`` produces these tables incrementally with Structured
+Streaming; tests hold them equal to the plans here.
 """
 
 from __future__ import annotations
@@ -126,13 +125,12 @@ def _clicks_in_time(spark: SparkSession, data_dir: str, delay: int = 0) -> DataF
 
 def stream_ad_click_job(spark: SparkSession, data_dir: str, delay: int = 0,
                         cap: int = C.CAP) -> DataFrame:
-    tagged = C.tag_clicks(_clicks_in_time(spark, data_dir, delay), cap)
-    kept = tagged.where(F.col("kind") == "kept")
+    kept = C.first_clicks(_clicks_in_time(spark, data_dir, delay), cap).where(F.col("kind") == "kept")
     return C.province_counts(kept, open_after=F.col("stream_time"))
 
 
 def stream_click_blacklist(spark: SparkSession, data_dir: str, cap: int = C.CAP) -> DataFrame:
-    return C.warnings(C.tag_clicks(_clicks_in_time(spark, data_dir), cap), cap)
+    return C.warnings(C.first_clicks(_clicks_in_time(spark, data_dir), cap), cap)
 
 
 def _logins_in_time(spark: SparkSession, data_dir: str, delay: int = LOGIN_DELAY_S) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import render_instant
 from eventlens.operators.ranking import ranked_report, top_n
 from eventlens.operators.windows import sliding_counts, with_window_bounds
-from eventlens.sources.tables import read_table, without_replays
+from eventlens.sources.tables import read_table, without_replays, write_table
 
 HOUR = 3600
 FIVE_MIN = 300
@@ -90,10 +90,10 @@ def write_hot_items(spark: SparkSession, data_dir: str, out_dir: str, n: int = T
     """
     ranked = hot_items_job(spark, data_dir, n).persist()
     try:
-        ranked.write.mode("overwrite").parquet(f"{out_dir}/hot_items")
-        (render_hot_items(ranked).orderBy("window_end").select("report")
-            .coalesce(1).write.mode("overwrite").option("lineSep", "")
-            .text(f"{out_dir}/hot_items_report"))
+        write_table(ranked, out_dir, "hot_items")
+        # The writer ends each report with a line end, so its own last one goes.
+        (render_hot_items(ranked).orderBy("window_end").select(F.regexp_replace("report", r"\n\z", ""))
+            .write.mode("overwrite").text(f"{out_dir}/hot_items_report"))
     finally:
         ranked.unpersist()
 

@@ -11,9 +11,9 @@ from eventlens.plans.shop import VIEW, page_views
 from eventlens.sources.tables import read_table
 
 HOUR = 3600
-# Relative standard deviation of the distinct-count sketch. 1% keeps a 5%
-# error bound five standard deviations away.
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketch as a power of 2. It counts small groups
+# exactly and keeps a 5% error bound many standard deviations away for others.
+SKETCH_BITS = 14
 
 
 def _hourly(df: DataFrame, value: str) -> DataFrame:
@@ -59,14 +59,14 @@ def unique_visitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str,
-                           rsd: float = SKETCH_RSD) -> DataFrame:
-    """Hourly unique visitors from a HyperLogLog++ sketch.
+                           sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Hourly unique visitors from a HyperLogLog sketch.
 
     Each task builds a sketch per hour and only sketches are shuffled, so
     the cost does not depend on how many distinct users an hour has.
     """
     hourly = _hourly(_raw_views(spark, data_dir), "epoch_s")
-    est = hourly.groupBy("_h").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate"))
+    est = hourly.groupBy("_h").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).cast("double").alias("uv_estimate"))
     return _hour_bounds(est, "uv_estimate")
 
 

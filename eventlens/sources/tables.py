@@ -94,3 +94,8 @@ def events(spark: SparkSession, data_dir: str, name: str,
         cols = list(dict.fromkeys([*columns, "seq"]))
         df = df.select(*cols)
     return without_replays(df)
+
+
+def write_table(df: DataFrame, out_dir: str, name: str) -> None:
+    """Write a job's result as table ``name`` of ``out_dir``, replacing the last run's."""
+    df.write.mode("overwrite").parquet(table_path(out_dir, name))

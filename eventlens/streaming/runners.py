@@ -6,11 +6,7 @@ off. ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
 ``{"availableNow": True}`` to drain what has landed and stop, or
 ``{"processingTime": "10 seconds"}`` for a long-running job).
 
-Event-time rules follow the batch final tables in ``eventlens.plans.replays``:
-the watermark is the greatest event time seen in earlier micro-batches minus
-the disorder allowance, and a window whose end is at or before it no longer
-takes rows. With one arrival per micro-batch the two agree row by row; with
-bigger batches the watermark advances per batch instead of per row.
+Jobs whose results depend on event time are in ``eventlens.streaming.jobs``.
 """
 
 from __future__ import annotations
@@ -20,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.plans.feeds import FEED_FIELDS, number_lines, parse_lines
-from eventlens.plans.replays import PAGE_DELAY_S
-from eventlens.plans.shop import VIEW
 
 SHOP_SCHEMA = "user_id bigint, item_id bigint, category_id int, behavior string, epoch_s bigint, seq bigint"
 
@@ -54,31 +48,6 @@ def dedup_replays(spark: SparkSession, folder: str, out_dir: str, checkpoint: st
     return _start(events.dropDuplicates(["seq"]), out_dir, checkpoint, trigger)
 
 
-def hourly_page_views(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
-                      delay_s: int = PAGE_DELAY_S, files_per_batch: int | None = None,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Page views per UTC hour, each hour appended once when the watermark passes it.
-
-    The watermark is taken over every shop event, not only views, so any
-    traffic moves time forward. For that reason views are picked inside the
-    aggregate: a filter before it would be pushed below the watermark and
-    into the scan. Replays are dropped per (hour, seq): a replay carries its
-    original's time, so it falls in the same hour, and that hour's dedup
-    state goes when the hour closes.
-    """
-    events = read_event_stream(spark, folder, files_per_batch=files_per_batch)
-    timed = (events.withColumn("event_time", F.timestamp_seconds("epoch_s"))
-             .withWatermark("event_time", f"{delay_s} seconds"))
-    hourly = (timed.withColumn("hour", F.window("event_time", "1 hour"))
-              .dropDuplicates(["hour", "seq"]))
-    counts = (hourly.groupBy("hour")
-              .agg(F.count(F.when(F.col("behavior") == VIEW, 1)).alias("pv"))
-              .where(F.col("pv") > 0))
-    out = counts.select(F.col("hour.start").alias("window_start"),
-                        F.col("hour.end").alias("window_end"), "pv")
-    return _start(out, out_dir, checkpoint, trigger)
-
-
 def ingest_files(spark: SparkSession, feed: str, folder: str, valid_dir: str,
                  quarantine_dir: str, checkpoint: str, files_per_batch: int | None = None,
                  trigger: dict | None = None, line_sep: str = "\n") -> StreamingQuery:

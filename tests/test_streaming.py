@@ -1,8 +1,6 @@
 """Structured Streaming runners against the batch final tables.
 
-Rows are delivered one per file with rising modification times, and the
-runners take one file per micro-batch, so the stream's watermark moves row
-by row as the batch plans assume. Each run is stopped half-way and restarted
+Rows are delivered one per file with rising modification times. Each run is stopped half-way and restarted
 from its checkpoint to show nothing is skipped or repeated.
 """
 
@@ -24,10 +22,7 @@ SHOP = pa.schema([("user_id", pa.int64()), ("item_id", pa.int64()), ("category_i
                   ("behavior", pa.string()), ("epoch_s", pa.int64()), ("seq", pa.int64())])
 
 # Made-up shop events in arrival order: (user_id, item_id, behavior, epoch_s).
-# Hours start at 0, 3600, 7200. Row 6 is behind the clock but its hour is
-# still open; row 9 arrives after its hour closed; row 4 is replayed as row 7;
-# the last two rows, far ahead and not views, close every hour: a window is
-# emitted by the first micro-batch after the watermark passes its end.
+# Row 4 is replayed as row 7.
 EVENTS = [
     (1, 10, "pv", 100), (2, 10, "pv", 200), (1, 11, "cart", 3500), (3, 12, "pv", 3590),
     (1, 10, "pv", 3650), (2, 11, "pv", 3000), (None, 12, "pv", 3700), (4, 13, "buy", 7300),
@@ -67,21 +62,6 @@ def _two_runs(start_query, folder: str, rows: list[dict]) -> None:
     start_query().awaitTermination()
 
 
-def test_hourly_page_views_stream_equals_final_table(spark):
-    work = tempfile.mkdtemp(prefix="stream-pv-")
-    src, out, ckpt, table = (os.path.join(work, d) for d in ("in", "out", "ckpt", "table"))
-    os.makedirs(src)
-    rows = _rows()
-    _two_runs(lambda: runners.hourly_page_views(spark, src, out, ckpt, files_per_batch=1), src, rows)
-    os.makedirs(table)
-    pq.write_table(pa.Table.from_pylist(rows, schema=SHOP), os.path.join(table, "shop_events.parquet"))
-    cols = ["window_start", "window_end", "pv"]
-    got = _as_rows(spark.read.parquet(out).toPandas(), cols)
-    want = _as_rows(replays.stream_page_view_job(spark, table).toPandas(), cols)
-    assert got == want
-    assert sum(got.values()) == 3
-
-
 def test_dedup_stream_passes_each_offset_once(spark):
     work = tempfile.mkdtemp(prefix="stream-dedup-")
     src, out, ckpt, table = (os.path.join(work, d) for d in ("in", "out", "ckpt", "table"))
