@@ -35,8 +35,9 @@ FREQUENT_PARTS = 1 << 20
 BUCKET_ENTRIES = 1 << 18
 # Slots that tell which documents take part in a comparison; sent to all tasks.
 SLOTS = 4_194_301
-# Ranges of hashes in which a set's shingles are counted to tell sets apart early.
-RANGES = 128
+# Sets are told apart early by how many shingles they have in each range of hashes.
+# The number of ranges is a power of two that leaves about this many in one.
+RANGE_SHINGLES = 3
 
 
 def _prints(shingles: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,11 +49,24 @@ def _prints(shingles: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out[0], out[1]
 
 
-def _shapes(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """How many of each row's shingles fall into each range of hashes, 255 at most."""
-    rows = len(at) - 1
-    place = row_of(at) * RANGES + (shingles >> np.uint64(57)).astype(np.int64)
-    return np.minimum(np.bincount(place, minlength=rows * RANGES), 255).astype(np.uint8).reshape(rows, RANGES)
+def _shapes(shingles: np.ndarray, at: np.ndarray) -> list[bytes]:
+    """How many of each row's shingles fall into each range of hashes, a byte a range.
+
+    Hashes are spread evenly, so a range never comes near 256 of them.
+    """
+    bits = np.maximum(np.round(np.log2(np.maximum(np.diff(at), 1) / RANGE_SHINGLES)), 4).astype(np.int64)
+    begin = np.concatenate([[0], np.cumsum(1 << bits)])
+    row = row_of(at)
+    place = begin[row] + (shingles >> (64 - bits[row]).astype(np.uint64)).astype(np.int64)
+    counts = np.bincount(place, minlength=begin[-1]).astype(np.uint8)
+    return [counts[i:j].tobytes() for i, j in zip(begin[:-1], begin[1:], strict=True)]
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """The number of shingles that two sets of these shapes at least do not share."""
+    a, b = np.frombuffer(one, np.uint8).astype(np.int64), np.frombuffer(two, np.uint8).astype(np.int64)
+    ranges = min(len(a), len(b))
+    return int(np.abs(a.reshape(ranges, -1).sum(axis=1) - b.reshape(ranges, -1).sum(axis=1)).sum())
 
 
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
@@ -65,7 +79,7 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
         no_document, no_shingle = pa.nulls(len(values), pa.int64()), pa.nulls(batch.num_rows, pa.int64())
         columns = {"doc_id": (batch.column(0), no_document), "size": (pa.array(np.diff(at)), no_document),
                    "set": (pa.array(first), no_document), "check": (pa.array(second), no_document),
-                   "shape": (pa.array([x.tobytes() for x in _shapes(shingles, at)], pa.binary()), pa.nulls(len(values), pa.binary())),
+                   "shape": (pa.array(_shapes(shingles, at), pa.binary()), pa.nulls(len(values), pa.binary())),
                    "shingle": (no_shingle, pa.array(values)), "times": (no_shingle, pa.array(times))}
         return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns.values()], names=list(columns))
     return map_text(docs, "text", summarise,
@@ -145,13 +159,11 @@ def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of sets that are similar, as links ``a``, ``b`` between their documents."""
     def compare_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Sets differ at least by what their counts in each range of hashes differ.
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int64)
-                        for c in ("shape_x", "shape_y"))
             sizes = batch.column("sizes").to_numpy()
-            needed = -(-sizes * percent // (100 + percent))
-            yield batch.select(["x", "y"]).filter(pa.array(np.abs(one - two).sum(axis=1) <= sizes - 2 * needed))
+            most = sizes - 2 * -(-sizes * percent // (100 + percent))
+            least = [least_difference(p, q) for p, q in zip(*(batch.column(c).to_pylist() for c in ("shape_x", "shape_y")), strict=True)]
+            yield batch.select(["x", "y"]).filter(pa.array(np.array(least, np.int64) <= most))
     known = [classes.select(F.col("set").alias(c), F.col("shape").alias(f"shape_{c}"), F.col("size").alias(f"size_{c}")) for c in "xy"]
     shaped = pairs.distinct().join(known[0], "x").join(known[1], "y").withColumn("sizes", F.col("size_x") + F.col("size_y"))
     pairs = materialize(shaped.select("x", "y", "shape_x", "shape_y", "sizes").mapInArrow(compare_shapes, "x long, y long"), "candidates")
