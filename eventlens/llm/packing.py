@@ -12,6 +12,7 @@ place from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +26,8 @@ from tokenizers import Tokenizer
 from eventlens.llm.storage import materialize
 from eventlens.llm.text import map_text
 
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 400_000
+_PUNCTUATION = string.punctuation.encode()
 SEARCH_STEPS = 2000
 
 
@@ -164,35 +166,38 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.cache) > _CACHED_WORDS:
+            self.older, self.cache = self.cache, {}
         split = [text.encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        words = set().union(*split)
-        new = words.difference(self.cache)
-        if new:
-            if len(self.cache) + len(new) > _CACHED_WORDS:
-                self.older, self.cache = self.cache, {}
-                new = words
-            self._learn(new)
-        return [b"".join(map(self.cache.__getitem__, own)) for own in split]
+        coded = [list(map(self.cache.get, words)) for words in split]
+        gaps = [[k for k, ids in enumerate(own) if ids is None] for own in coded]
+        self._learn({words[k] for words, own in zip(split, gaps, strict=True) for k in own})
+        for words, ids, own in zip(split, coded, gaps, strict=True):
+            for k in own:
+                ids[k] = self.cache[words[k]]
+        return [b"".join(ids) for ids in coded]
 
     def _learn(self, words: set[bytes]) -> None:
-        ended, plain, other = [], set(), []
+        ended, plain, other = [], set(), set()
         for word in words:
             ids = self.older.get(word)
             if ids is not None:
                 self.cache[word] = ids
                 continue
-            # A full stop or comma after a letter is always a token of its own.
-            bare = word.rstrip(b".,")
-            if bare.decode("utf-8", "replace").isalpha():
-                if bare != word:
-                    ended.append((word, bare, word[len(bare):]))
-                    other += () if ended[-1][2] in self.cache else (ended[-1][2],)
-                if bare not in self.cache:
-                    plain.add(bare)
-            else:
-                other.append(word)
-        self._encode_letters(sorted(plain))
-        self._encode_each(other)
+            # Punctuation that ends a word of letters is always encoded apart from it.
+            bare = word.rstrip(_PUNCTUATION)
+            if not bare.decode().lower().isalpha():  # lower case can add marks
+                other.add(word)
+                continue
+            if len(bare) < len(word):
+                end = word[len(bare):]
+                ended.append((word, bare, end))
+                if end not in self.cache:
+                    other.add(end)
+            if bare not in self.cache:
+                plain.add(bare)
+        self._encode_letters(list(plain))
+        self._encode_each(list(other))
         for word, bare, end in ended:
             self.cache[word] = self.cache[bare] + self.cache[end]
 
