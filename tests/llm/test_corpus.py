@@ -100,6 +100,20 @@ def test_packing(docs, empty, texts):
     assert packing.pack(packing.token_pieces(empty)).count() == 0
 
 
+def test_words_are_tokenised_as_in_their_text():
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    whole = Tokenizer.from_str(definition)
+    whole.encode_special_tokens = True
+    rng = random.Random(3)
+    # Made-up strings of letters, marks, digits, quotes and white space that tokenizers treat specially.
+    odd = ["", "İ!", "don't.' $$$ end%%%", *("".join(rng.choices("ab'sdltveZ.,!$ 1\n\té\u0301İßΣ\xa0", k=rng.randrange(40))) for _ in range(3000))]
+    words = packing.WordTokenizer(definition)
+    for k in range(0, len(odd), 500):
+        part = odd[k:k + 500]
+        assert words.encode(part) == [np.array(x.ids, "<u4").tobytes() for x in whole.encode_batch(part, add_special_tokens=False)]
+
+
 def test_languages(docs, empty):
     profiles = language.language_profiles(docs.where("doc_id % 3 != 1"))
     found = {r.doc_id: r for r in language.identify_languages(docs, profiles).collect()}
@@ -122,6 +136,16 @@ def test_near_duplicates(docs, empty, texts):
     assert near_dup.near_duplicates(empty).count() == 0
 
 
+def test_shapes_never_overstate_a_difference():
+    rng = np.random.default_rng(4)
+    for size in (1, 40, 1000, 30_000):
+        base = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64) * np.uint64(2)
+        for shared in (0, size // 2, size):
+            one, two = np.unique(base[:size]), np.unique(base[size - shared:2 * size - shared // 3])
+            shapes = near_dup._shapes(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)]))
+            assert near_dup.least_difference(*shapes) <= len(np.setxor1d(one, two))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 51)], "a long, b long")
     assert {r.id: r.component for r in connected_components(links).collect()} == {**dict.fromkeys(range(2, 41), 1), 51: 50}
