@@ -1,14 +1,15 @@
 """Link near-duplicate embeddings with a robust-pruned proximity graph.
 
-Vectors go to the nearest few of many regions, so that regions overlap; a region
-too large for one task is cut into slices. A graph is built on every slice, with
-edges pruned to point in different directions. A vector's edges from all its
-slices are then joined. Every vector looks for its neighbours in the slices of
-its nearest region: a greedy search from the medoid leads to the closest
-vectors, and then expands over everything within range. Only cosines computed in
-double precision from the vectors themselves make a link. Finally the share of
-links found is measured against exhaustive comparison for some vectors; if it is
-too low, the search is repeated with more overlap.
+Every vector belongs to the region of its nearest centre; a region too large for
+one task is cut into slices. A graph is built on every slice, with edges pruned to
+point in different directions. A vector looks for its neighbours in all slices of
+every region that can hold one, so large groups stay whole however many regions
+they cover: a greedy search from the medoid leads to the closest vectors, and then
+expands over everything within range. Only cosines computed in double precision
+from the vectors themselves make a link. Finally the share of links found is
+measured against exhaustive comparison for some vectors; if it is too low, the
+search is repeated with a wider beam, and in the end without the graph, comparing
+a vector with all others in these regions.
 """
 
 from __future__ import annotations
@@ -120,7 +121,7 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _learn_regions(classes: DataFrame, overlap: int) -> dict[tuple, np.ndarray]:
+def _learn_regions(classes: DataFrame) -> dict[tuple, np.ndarray]:
     """Region centres for each label and vector length, from a bounded sample."""
     total = classes.count()
     sample = (classes.select("label", "vector", "node").orderBy(F.xxhash64("node"), "node").limit(SAMPLE_ROWS)).toPandas()
@@ -131,8 +132,8 @@ def _learn_regions(classes: DataFrame, overlap: int) -> dict[tuple, np.ndarray]:
     for key, found in groups.items():
         vectors = unit(np.array(found, float))
         expected = len(found) * total / max(len(sample), 1)
-        # With its overlap an average region fills one slice.
-        count = int(np.clip(expected * overlap / SLICE_ROWS, 1, max(1, len(found) // 8)))
+        # An average region fills one slice.
+        count = int(np.clip(np.ceil(expected / SLICE_ROWS), 1, max(1, len(found) // 8)))
         own = vectors[np.linspace(0, len(vectors) - 1, count).astype(int)]
         for _ in range(6):
             nearest = (vectors @ own.T).argmax(axis=1)
@@ -144,68 +145,87 @@ def _learn_regions(classes: DataFrame, overlap: int) -> dict[tuple, np.ndarray]:
     return centres
 
 
-def _search(classes: DataFrame, threshold: float, overlap: int, beam: int) -> DataFrame:
-    """For every distinct vector: copies of its neighbours, and a link that keeps groups together."""
-    centres = classes.sparkSession.sparkContext.broadcast(_learn_regions(classes, overlap))
+def regions_in_reach(vector: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[int, np.ndarray]:
+    """The region of a unit vector, and all regions that can hold one with a cosine of ``threshold`` to it.
+
+    The plane halfway between two centres parts their regions. What lies beyond it
+    is at least as far away as the plane.
+    """
+    cosine = centres @ vector
+    home = int(cosine.argmax())
+    apart = np.sqrt(((centres - centres[home]) ** 2).sum(axis=1))
+    reach = np.sqrt(max(0.0, 1 - threshold * threshold)) if threshold > 0 else 1.0
+    return home, np.flatnonzero(cosine[home] - cosine <= reach * apart + 1e-9)
+
+
+@dataclass(frozen=True)
+class Slices:
+    """The graphs of all slices, and which slices each vector has to search."""
+
+    graphs: DataFrame
+    visits: DataFrame
+
+
+def _build(classes: DataFrame, threshold: float) -> Slices:
+    centres = classes.sparkSession.sparkContext.broadcast(_learn_regions(classes))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, region, rank = [], [], []
-            for i, (label, vector) in enumerate(zip(batch.column("label").to_pylist(), batch.column("vector").to_pylist(), strict=True)):
+            home, reach = [], []
+            for label, vector in zip(batch.column("label").to_pylist(), batch.column("vector").to_pylist(), strict=True):
                 own = centres.value.get((str(label), len(vector)))
-                near = [0] if own is None else np.argsort(-(own @ unit(np.array([vector]))[0]), kind="stable")[:overlap]
-                for k, at in enumerate(near):
-                    row.append(i)
-                    region.append(int(at))
-                    rank.append(k)
-            taken = batch.take(pa.array(row, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(region, pa.int32()), pa.array(rank, pa.int32())],
-                                             names=[*batch.schema.names, "region", "rank"])
-    schema = classes.select("*", F.lit(0).alias("region"), F.lit(0).alias("rank")).schema
+                at, near = (0, np.zeros(1, int)) if own is None else regions_in_reach(unit(np.array([vector]))[0], own, threshold)
+                home.append(at)
+                reach.append(near)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int32()), pa.array(reach, pa.list_(pa.int32()))],
+                                             names=[*batch.schema.names, "region", "reach"])
+    schema = classes.select("*", F.lit(0).alias("region"), F.array(F.lit(0)).alias("reach")).schema
     placed = materialize(classes.mapInArrow(place, schema), "regions")
     area = ["label", "length", "region"]
     slices = placed.groupBy(*area).agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
-    members = placed.join(slices, area).withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")))
-    key = [*area, "slice"]
+    members = (placed.drop("reach").join(slices, area).withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")))
+               .select(*area, "slice", "node", "copies", "vector"))
 
     def build(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
         edges = pruned_edges(unit(_matrix(group.column("vector"))))
-        return pa.table({"node": nodes, "near": pa.array([nodes[e] for e in edges], pa.list_(pa.int64()))})
-    built = members.select(*key, "node", "vector").groupBy(*key).applyInArrow(build, "node long, near array<long>")
-    joined = built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+        return group.append_column("near", pa.array([nodes[e] for e in edges], pa.list_(pa.int64())))
+    schema = members.withColumn("near", F.lit(None).cast("array<long>")).schema
+    graphs = materialize(members.groupBy(*area, "slice").applyInArrow(build, schema), "graphs")
+    visits = (placed.withColumn("region", F.explode("reach")).join(slices, area)
+              .select(*area, F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), "node", "copies", "vector"))
+    return Slices(graphs, visits)
+
 
-    # A vector also visits the other slices of its nearest region, where it is no member.
-    visits = (members.where("rank = 0 and slices > 1").withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-              .where("visited != slice").select(*area, F.col("visited").cast("long").alias("slice"), "node", "copies", "vector",
-                                                F.lit(None).cast("array<long>").alias("near"), F.lit(False).alias("member"), F.lit(True).alias("asks")))
-    present = members.join(joined, "node").select(*area, F.col("slice").cast("long").alias("slice"), "node", "copies", "vector", "near",
-                                                  F.lit(True).alias("member"), (F.col("rank") == 0).alias("asks"))
+def _search(slices: Slices, threshold: float, beam: int | None) -> DataFrame:
+    """For every distinct vector: copies of its neighbours, and a link that keeps groups together.
 
+    Without a ``beam``, vectors are compared with whole slices.
+    """
     def search(group: pa.Table) -> pa.Table:
         group = group.sort_by([("member", "descending"), ("node", "ascending")])
         nodes, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
         inside = int(np.count_nonzero(group.column("member").to_numpy()))
         vectors = unit(_matrix(group.column("vector")))
         own = nodes[:inside]
-        edges = []
-        for near in group.column("near").slice(0, inside).to_pylist():
-            near = np.array(near, np.int64)
-            at = np.minimum(np.searchsorted(own, near), inside - 1)
-            edges.append(at[own[at] == near])
+        if beam:
+            edges = [np.searchsorted(own, np.array(near, np.int64)) for near in group.column("near").slice(0, inside).to_pylist()]
+            graph = Graph(vectors[:inside], edges, int((vectors[:inside] @ vectors[:inside].mean(axis=0)).argmax()))
         found = np.zeros(len(nodes), np.int64)
         together = np.arange(len(nodes))
-        if inside:
-            graph = Graph(vectors[:inside], edges, int((vectors[:inside] @ vectors[:inside].mean(axis=0)).argmax()))
-            for i in np.flatnonzero(group.column("asks").to_numpy()):
-                hits = graph.within(vectors[i], threshold, beam)
-                hits = hits[hits != i]
-                if len(hits):
-                    found[i] = copies[hits].sum()
-                    linked = np.unique(together[np.append(hits, i)])
-                    if len(linked) > 1:
-                        together[np.isin(together, linked)] = linked[0]
-        return pa.table({"node": nodes, "found": found, "other": nodes[together]})
+        for i in range(inside, len(nodes)):
+            hits = graph.within(vectors[i], threshold, beam) if beam else np.flatnonzero(vectors[:inside] @ vectors[i] >= threshold)
+            hits = hits[own[hits] != nodes[i]]
+            if len(hits):
+                found[i] = copies[hits].sum()
+                linked = np.unique(together[np.append(hits, i)])
+                if len(linked) > 1:
+                    together[np.isin(together, linked)] = linked[0]
+        told = (np.arange(len(nodes)) >= inside) | (nodes[together] != nodes)
+        return pa.table({"node": nodes[told], "found": found[told], "other": nodes[together][told]})
+    key = ["label", "length", "region", "slice"]
+    present = slices.graphs.withColumn("member", F.lit(True))
+    visits = slices.visits.withColumns({"near": F.lit(None).cast("array<long>"), "member": F.lit(False)})
     return materialize(present.unionByName(visits).groupBy(*key).applyInArrow(search, "node long, found long, other long"), "neighbours")
 
 
@@ -244,8 +264,9 @@ def near_vectors(table: DataFrame, vec_id: str = "vec_id", embedding: str = "emb
     label or id and vectors of different lengths. Equal vectors are one point of
     the graph, so many copies cost no more than one.
 
-    The search is approximate. It is repeated with twice the overlap and beam, up
-    to twice, while an audit finds less than ``recall`` of all links.
+    The search is approximate. It is repeated with twice the beam, up to twice,
+    while an audit finds less than ``recall`` of all links. If that does not help,
+    vectors are compared exhaustively with all that can be near them.
     """
     rows = table.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("vector"),
                         F.col(label).alias("label"))
@@ -255,9 +276,10 @@ def near_vectors(table: DataFrame, vec_id: str = "vec_id", embedding: str = "emb
     classes = materialize(rows.where("vector is not null").groupBy("label", "vector")
                           .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
                           .withColumn("length", F.size("vector")), "distinct-vectors")
-    for effort in (1, 2, 4):
-        found = _search(classes, threshold, 3 * effort, BEAM * effort)
-        if audit(classes, found, threshold) >= recall:
+    slices = _build(classes, threshold)
+    for beam in (BEAM, 2 * BEAM, 4 * BEAM, None):
+        found = _search(slices, threshold, beam)
+        if beam is None or audit(classes, found, threshold) >= recall:
             break
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     points = (classes.join(found.groupBy("node").agg(F.sum("found").alias("found")), "node")

@@ -204,6 +204,22 @@ def test_vectors(spark):
     assert all((found[k].n_links, found[k].component_id, found[k].kept) == (0, k, True) for k in range(100, 106))
 
 
+@pytest.mark.parametrize("beam", [vector_dedup.BEAM, None])
+def test_large_group_of_near_vectors_keeps_its_links(spark, monkeypatch, beam):
+    monkeypatch.setattr(vector_dedup, "SLICE_ROWS", 50)
+    if beam is None:  # no graph search is good enough
+        monkeypatch.setattr(vector_dedup, "audit", lambda *_: 0.0)
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([rng.normal(size=32) + rng.normal(size=(500, 32)) * 0.1, rng.normal(size=(500, 32))])
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    found = np.array([r.n_links for r in vector_dedup.near_vectors(table).orderBy("vec_id").collect()])
+    assert true.sum() > 10_000
+    assert (found <= true).all()
+    assert found.sum() >= (0.95 if beam else 1) * true.sum()
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
