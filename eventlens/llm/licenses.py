@@ -1,15 +1,17 @@
 """Find licence notices in texts by their resemblance to known templates.
 
-Texts are compared as sets of word bigrams by the Dice coefficient, so small
+Passages are compared as sets of word bigrams by the Dice coefficient, so small
 changes of wording, case, punctuation or line breaks do not hide a notice. A
-passage can only resemble a template of about its own size; all other templates
-are skipped without a comparison.
+passage may start and end at any word. It can only resemble a template of about
+its own size, and only where enough of the template's bigrams are close together;
+everything else is skipped without a comparison.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,10 +52,18 @@ THRESHOLD = 0.8
 _WORD = re.compile(r"[^\W_]+")
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """The pairs of neighbouring words of the normalised text, with its edges as words."""
-    words = ["", *_WORD.findall(text.lower()), ""]
-    return frozenset(zip(words, words[1:], strict=False)) if len(words) > 2 else frozenset()
+@dataclass(frozen=True)
+class Template:
+    """A notice as the set of its word bigrams, with its edges as words."""
+
+    license: str
+    words: tuple[str, ...]
+    pairs: frozenset[tuple[str, str]]
+
+    @classmethod
+    def of(cls, name: str, text: str) -> Template:
+        words = tuple(_WORD.findall(text.lower()))
+        return cls(name, words, frozenset(zip(("", *words), (*words, ""), strict=True)))
 
 
 @dataclass(frozen=True)
@@ -64,64 +74,95 @@ class Match:
     lines: int
 
 
+@dataclass(frozen=True)
+class Passage:
+    """The words ``start`` to ``stop - 1`` of a text, which resemble a template."""
+
+    license: str
+    dice: float
+    excess: float  # how much of the resemblance is above the threshold; grows with length
+    start: int
+    stop: int
+
+
 class Scanner:
-    """Compares passages with templates sorted by size."""
+    """Compares passages of any words with templates."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...], threshold: float) -> None:
-        found = sorted(((bigrams(text), name) for name, text in templates), key=lambda t: (len(t[0]), t[1]))
-        self.templates = [(pairs, name) for pairs, name in found if pairs]
-        self.sizes = [len(pairs) for pairs, _ in self.templates]
+        self.templates = [t for t in (Template.of(*found) for found in templates) if t.words]
         self.threshold = threshold
         # A Dice coefficient of t needs sizes within a factor of (2 - t) / t.
         self.factor = (2 - threshold) / threshold
-        self.longest = self.sizes[-1] * self.factor if self.sizes else 0
-        self.pairs = frozenset().union(*(pairs for pairs, _ in self.templates))
-        self.words = frozenset(word for pair in self.pairs for word in pair) - {""}
-
-    def best(self, pairs: frozenset[tuple[str, str]]) -> tuple[float, str] | None:
-        """The closest template at or above the threshold; the first by name on ties."""
-        low = bisect_left(self.sizes, len(pairs) / self.factor - 1e-9)
-        high = bisect_right(self.sizes, len(pairs) * self.factor + 1e-9)
-        found = [(2 * len(pairs & own) / (len(pairs) + len(own)), name) for own, name in self.templates[low:high]]
-        found = [f for f in found if f[0] >= self.threshold]
-        return min(found, key=lambda f: (-f[0], f[1])) if found else None
+        self.having: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for k, template in enumerate(self.templates):
+            for pair in template.pairs:
+                self.having[pair].append(k)
+        self.having = dict(self.having)
 
     def scan(self, text: str) -> Iterator[Match]:
         """The notices of a text from top to bottom, none overlapping another."""
-        lines = text.split("\n")
-        at = 0
-        while at < len(lines):
-            best = self._from(lines, at)
-            if best:
-                # Lines before the notice may resemble it just enough; a later start may fit better.
-                others = [self._from(lines, k) for k in range(at + 1, at + best.lines)]
-                best = max([best, *filter(None, others)], key=lambda m: (m.dice, -m.line))
-                yield best
-            at = best.line + best.lines if best else at + 1
-
-    def _from(self, lines: list[str], at: int) -> Match | None:
-        """The best match of a run of lines that starts at one line, up to the longest template."""
-        if not self._starts(lines[at]):
-            return None
-        best, size, passage = None, 0, ""
-        for end in range(at, len(lines)):
-            passage += " " + lines[end]
-            pairs = bigrams(passage)
-            if len(pairs) > self.longest or (end > at and len(pairs) == size):
+        text = text.lower()
+        words = _WORD.findall(text)
+        having = self.having
+        places: dict[int, list[int]] = defaultdict(list)
+        for at, pair in enumerate(zip(words, words[1:], strict=False)):
+            if pair in having:
+                for k in having[pair]:
+                    places[k].append(at)
+        found = [passage for k, at in places.items() for passage in self._passages(self.templates[k], words, at)]
+        if not found:
+            return
+        taken, chosen = bytearray(len(words)), []
+        for passage in sorted(found, key=lambda p: (-p.excess, p.start, p.license)):
+            if not any(taken[passage.start:passage.stop]):
+                taken[passage.start:passage.stop] = b"\1" * (passage.stop - passage.start)
+                chosen.append(passage)
+        spans = [word.span() for word in _WORD.finditer(text)]
+        line, seen = 0, 0
+        for passage in sorted(chosen, key=lambda p: p.start):
+            begin, end = spans[passage.start][0], spans[passage.stop - 1][1]
+            line, seen = line + text.count("\n", seen, begin), begin
+            yield Match(passage.license, passage.dice, line, text.count("\n", begin, end) + 1)
+
+    def _passages(self, template: Template, words: list[str], places: list[int]) -> Iterator[Passage]:
+        """The best passage from each start, given where the template's bigrams are."""
+        size = len(template.pairs)
+        longest = int(size * self.factor + 1e-9)
+        # Both edges of a passage can match besides the bigrams within.
+        needed = max(1, math.ceil(size / self.factor - 1e-9) - 2)
+        done = -1
+        for first, last in zip(places, places[needed - 1:], strict=False):
+            if last - first >= longest:
+                continue
+            # A passage may also start with the template's first word, if the next ones differ.
+            low = max(done + 1, first - longest + needed)
+            for start in range(low, first + 1):
+                if start == first or words[start] == template.words[0]:
+                    best = self._from(template, words, start, longest)
+                    if best:
+                        yield best
+            done = first
+
+    def _from(self, template: Template, words: list[str], start: int, longest: int) -> Passage | None:
+        own, size = template.pairs, len(template.pairs)
+        best, seen = None, set()
+        opened = ("", words[start]) in own
+        shared = 0
+        for stop in range(start + 1, len(words) + 1):
+            if stop > start + 1:
+                pair = (words[stop - 2], words[stop - 1])
+                if pair not in seen:
+                    seen.add(pair)
+                    shared += pair in own
+            if len(seen) + 2 > longest or stop - start > 2 * longest:
                 break
-            size = len(pairs)
-            found = self.best(pairs) if pairs else None
-            if found and (best is None or found[0] > best.dice):
-                best = Match(found[1], found[0], at, end - at + 1)
+            both = 2 * (shared + opened + ((words[stop - 1], "") in own))
+            total = len(seen) + 2 + size
+            excess = both - self.threshold * total
+            if excess >= -1e-9 and (best is None or excess > best.excess):
+                best = Passage(template.license, both / total, excess, start, stop)
         return best
 
-    def _starts(self, line: str) -> bool:
-        """Whether enough of a line's words are known from templates for it to be part of a notice."""
-        if len(line) > 40 * self.longest:
-            return False
-        words = _WORD.findall(line.lower())
-        return bool(words) and 2 * sum(word in self.words for word in words) >= len(words)
-
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:

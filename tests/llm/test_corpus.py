@@ -188,6 +188,19 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licenses_within_other_text():
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.THRESHOLD)
+    prose = "some words of a text " * 30
+    for text, want in {
+        "Copyright 2020 Foo. Licensed under the MIT License.": [("MIT", 0, 1)],
+        f"{prose}Released under the MIT License. {prose}": [("MIT", 0, 1)],
+        f"{prose}\n{prose} licensed under the\nApache License, Version 2.0. {prose}Licensed under CC BY 4.0. {prose}":
+            [("Apache-2.0", 1, 2), ("CC-BY-4.0", 2, 1)],
+        prose: [],
+    }.items():
+        assert [(m.license, m.line, m.lines) for m in scanner.scan(text)] == want
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
