@@ -201,6 +201,23 @@ def test_licenses_within_other_text():
         assert [(m.license, m.line, m.lines) for m in scanner.scan(text)] == want
 
 
+def test_licenses_of_common_notices():
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.THRESHOLD)
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    bsd = dict(licenses.TEMPLATES)["BSD-2-Clause"].replace("Redistributions", "\n * Redistributions")
+    for text, want in {
+        header.format("", 2): ["GPL-2.0"], header.format("", 3): ["GPL-3.0"], header.format("", 9): [],
+        header.format("Lesser ", "2.1"): ["LGPL-2.1"], header.format("Lesser ", 3): ["LGPL-3.0"],
+        header.format("Affero ", 3): ["AGPL-3.0"], bsd: ["BSD-2-Clause"],
+        f"{bsd}\n * Neither the name of Foo nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission.": ["BSD-3-Clause"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+    }.items():
+        assert [m.license for m in scanner.scan(text)] == want
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
