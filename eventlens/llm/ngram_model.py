@@ -9,7 +9,9 @@ word's own frequency.
 What the executors receive is bounded. Words that make up more than one part in
 2**22 of the corpus are sent with their exact counts; there are fewer than 2**22
 of them. The filter grows with the corpus, so it is cut by hash into parts of at
-most ``ROUND_BYTES``, and the texts are scored in one round for each part.
+most ``ROUND_BYTES``, and the texts are scored in one round for each part. The
+counts of all other words come from the filter too. With several parts they are
+read first, in rounds of their own, as any round can need any word's count.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import materialize
-from eventlens.llm.text import map_text, mix, row_of, with_columns, word_hashes
+from eventlens.llm.text import column_bytes, map_text, mix, row_of, with_columns, word_hashes
 
 ROUND_BYTES = 256 << 20
 FREQUENT_PARTS = 1 << 22
@@ -37,6 +39,7 @@ LEVELS = np.array(sorted({1, *(2 ** k for k in range(1, 50)), *(3 * 2 ** k for k
 _END = np.uint64(0x5851F42D4C957F2D)
 _CONTEXT = np.uint64(0x2545F4914F6CDD1D)
 _HALF = np.uint64(32)
+_LEVELS = "_levels"
 
 
 def _scaled(keys: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -118,6 +121,7 @@ class Vocabulary:
     types: int
     words: np.ndarray
     counts: np.ndarray
+    rare: int  # what the counts of all other words add up to when each is rounded down to a level
 
     def count(self, words: np.ndarray) -> np.ndarray:
         """Exact counts of frequent words, 0 for all others."""
@@ -126,11 +130,12 @@ class Vocabulary:
         near = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[near] == words, self.counts[near], 0)
 
-    def probability(self, counts: np.ndarray) -> np.ndarray:
-        """Word probabilities that add up to 1; words that are not frequent share alike."""
+    def probability(self, counts: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """Word probabilities that add up to 1; words that are not frequent share the rest by their ``levels``."""
         total = self.tokens + ADDED * (self.types + 1)
         rest = 1 - (self.counts.sum() + ADDED * len(self.counts)) / total
-        return np.where(counts > 0, (counts + ADDED) / total, rest / (self.types + 1 - len(self.words)))
+        share = (np.where(levels > 0, LEVELS[levels - 1], 0) + ADDED) / (self.rare + ADDED * (self.types + 1 - len(self.words)))
+        return np.where(counts > 0, (counts + ADDED) / total, rest * share)
 
 
 @dataclass(frozen=True)
@@ -161,7 +166,10 @@ def train_ngrams(docs: DataFrame, text: str = "text", round_bytes: int = ROUND_B
     found = counts.where(is_frequent).toPandas()
     words = found.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    vocabulary = Vocabulary(total, types, words[order], found.n.to_numpy(np.int64)[order])
+    power = F.expr("shiftleft(1L, length(bin(n)) - 1)")
+    half = F.shiftright(power, 1)
+    rare = counts.where(~is_frequent).agg(F.sum(power + F.when(F.col("n") >= power + half, half).otherwise(0))).first()[0] or 0
+    vocabulary = Vocabulary(total, types, words[order], found.n.to_numpy(np.int64)[order], rare)
     # A key has no more levels than occurrences, and each token is a bigram's end and a context.
     rounds = max(1, -(-2 * total * BITS_PER_KEY // (8 * round_bytes)))
     segments = max(1, -(-total // (SEGMENT_KEYS * rounds)))
@@ -217,14 +225,34 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataF
     A null or empty text is an end alone. A column already called ``score`` is replaced.
     """
     out = docs.drop("score").withColumn("score", F.lit(0.0))
-    schema = out.schema
     context = docs.sparkSession.sparkContext
     vocabulary, rounds = context.broadcast(model.vocabulary), model.rounds
+    if rounds > 1:
+        out = out.withColumn(_LEVELS, F.lit(b""))
+        for turn in range(rounds):
+            read = _level_reader(vocabulary, context.broadcast(_load(model, turn)), turn, rounds, text)
+            out = materialize(map_text(out, text, read, out.schema), "word-levels")
     for turn in range(rounds):
-        out = map_text(out, text, _scorer(vocabulary, context.broadcast(_load(model, turn)), turn, rounds, text), schema)
+        out = map_text(out, text, _scorer(vocabulary, context.broadcast(_load(model, turn)), turn, rounds, text), out.schema)
         if turn < rounds - 1:
             out = materialize(out, "scored")
-    return out
+    return out.drop(_LEVELS)
+
+
+def _level_reader(vocabulary, counted, turn: int, rounds: int, text: str):
+    """Notes the levels of the rare words that one part of the filter holds, a byte for each token."""
+    def read(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, at = _tokens(batch.column(text))
+        words, which = np.unique(tokens, return_inverse=True)
+        levels = np.zeros(len(words), np.uint8)
+        here = np.flatnonzero((vocabulary.value.count(words) == 0) & (_round_of(words, np.zeros(len(words), bool), words, rounds) == turn))
+        levels[here] = counted.value.level(mix(words[here] ^ _CONTEXT))
+        levels = levels[which]
+        if turn:
+            levels = levels + column_bytes(batch.column(_LEVELS))[0]
+        column = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(levels)])
+        return with_columns(batch, {_LEVELS: column})
+    return read
 
 
 def _scorer(vocabulary, counted, turn: int, rounds: int, text: str):
@@ -233,13 +261,14 @@ def _scorer(vocabulary, counted, turn: int, rounds: int, text: str):
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         known, filled = vocabulary.value, counted.value
         tokens, at = _tokens(batch.column(text))
-        words, which = np.unique(tokens, return_inverse=True)
+        words, first, which = np.unique(tokens, return_index=True, return_inverse=True)
         count = known.count(words)
         # A rare context's count is rounded up, so that its bigrams never add up to more.
         rare = np.flatnonzero(count == 0)
-        level = filled.level(mix(words[rare] ^ _CONTEXT))
-        in_context = count.copy()
-        in_context[rare] = np.where(level > 0, upper[level - 1], 0)
+        levels = np.zeros(len(words), np.int64)
+        levels[rare] = (filled.level(mix(words[rare] ^ _CONTEXT)) if rounds == 1
+                        else column_bytes(batch.column(_LEVELS))[0][first[rare]])
+        in_context = np.where(levels > 0, upper[levels - 1], count)
         before = np.roll(which, 1)
         before[at[:-1]] = np.searchsorted(words, _END)
         keys = _bigrams(words[before], tokens)
@@ -248,7 +277,7 @@ def _scorer(vocabulary, counted, turn: int, rounds: int, text: str):
         pair = np.where(level > 0, LEVELS[level - 1], 0)
         context = np.maximum(in_context[before], pair).astype(float)
         weight = np.maximum(FALLBACK * context ** FALLBACK_POWER, 1.0)
-        p = (pair + weight * known.probability(count)[which]) / (context + weight)
+        p = (pair + weight * known.probability(count, levels)[which]) / (context + weight)
         total = np.bincount(row_of(at), np.where(own, np.log10(p), 0.0), minlength=batch.num_rows)
         return with_columns(batch, {"score": pa.array(total + batch.column("score").to_numpy())})
     return score

@@ -168,6 +168,18 @@ def test_language_model(docs, empty, texts, limits):
     assert ngram_model.word_scores(ngram_model.score_texts(empty, model), model).count() == 0
 
 
+@pytest.mark.parametrize("round_bytes", [ngram_model.ROUND_BYTES, 3000])
+def test_language_model_tells_rare_words_apart(spark, round_bytes):
+    words = [f"w{k}" for k in range(200) for _ in range(1 + k % 2 * 15)]
+    random.Random(3).shuffle(words)
+    docs = spark.createDataFrame([(" ".join(words[k::20]),) for k in range(20)], "text string")
+    model = ngram_model.train_ngrams(docs, round_bytes=round_bytes, frequent_parts=10)
+    assert (model.rounds > 1) == (round_bytes == 3000)
+    asked = spark.createDataFrame([(k, f"unseen w{k}") for k in range(200)], "k long, text string")
+    score = np.array([r.score for r in ngram_model.score_texts(asked, model).orderBy("k").collect()])
+    assert np.median(score[1::2]) - np.median(score[::2]) > 0.8  # 16 times as frequent, or 1.2 in log10
+
+
 def test_quality(spark, empty):
     rng = random.Random(2)
     rows = [(k, _text(rng) if k % 3 else " | ".join(_text(rng, words=1) for _ in range(50)), "en", "s", 300, "", "") for k in range(400)]
