@@ -22,7 +22,13 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled ones are in."""
+    """Drop documents without letters or in no language that the labelled ones are in.
+
+    Without any labelled text, only documents without letters are dropped.
+    """
+    lettered = F.col("text").rlike(r"\p{L}")
+    if docs.where(lettered & F.col("lang").isNotNull()).isEmpty():
+        return docs.where(lettered)
     found = identify_languages(docs, language_profiles(docs))
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 

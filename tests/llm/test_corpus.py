@@ -273,3 +273,10 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         assert kept.columns == docs.columns
         assert good <= {r.doc_id for r in kept.collect()}
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_pipeline_without_languages_keeps_texts(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 ...", None), (3, None, None), (4, "漢字", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
