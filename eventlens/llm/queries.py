@@ -13,7 +13,9 @@ from eventlens.llm.line_dedup import drop_shared_lines
 from eventlens.llm.near_dup import near_duplicates
 from eventlens.llm.ngram_model import score_texts, train_ngrams, word_scores
 from eventlens.llm.packing import pack, token_pieces
+from eventlens.llm.piece_bpe import decode_pieces, encode_pieces
 from eventlens.llm.quality import score_quality, train_quality
+from eventlens.llm.target_sampling import sample_like
 from eventlens.llm.vector_dedup import near_vectors
 
 
@@ -89,3 +91,18 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices found in the documents."""
     return scan_licenses(table(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by likeness to the benchmark texts, beside the others."""
+    return sample_like(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and digests of every document's SentencePiece tokens, and of the text decoded from them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = decode_pieces(encode_pieces(docs).select("doc_id", "ids"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
