@@ -106,13 +106,25 @@ def test_pieces_equal_the_library(docs, empty, model):
 
 
 def test_random_texts_encode_as_in_the_library(model, monkeypatch):
-    monkeypatch.setattr(piece_bpe, "_CACHED", 50)  # the caches start anew many times
+    monkeypatch.setattr(piece_bpe, "_WORDS", 50)  # the memory starts anew many times
+    monkeypatch.setattr(piece_bpe, "_NEIGHBOURS", 50)
     coder, library = piece_bpe.PieceBpe(model), sentencepiece.SentencePieceProcessor(model_proto=model)
     rng = random.Random(4)
     parts = ["th", "e", "a", "▁", " ", "  ", "   ", "in", "er", "字", "漢", "😀", "\n", "\t", "ing", "S", "12", ".", "ха", "한국", "://", "=="]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 30)))
         assert np.frombuffer(coder.encode(text), "<i4").tolist() == library.encode(text), text
+    mixed = "a😀" * 20_000  # one word, in which characters with and without a piece take turns
+    assert np.frombuffer(coder.encode(mixed), "<i4").tolist() == library.encode(mixed)
+
+
+def test_any_ids_decode_as_in_the_library(spark, model):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    the, space, byte = map(library.piece_to_id, ["▁the", "▁", "<0x20>"])
+    lists = [[], [1, the], [0, the], [byte, the], [space, space, the], [1, space, the], [the, 2, the], [2]]
+    rows = spark.createDataFrame([(-1, None), *enumerate(lists)], "doc_id long, ids array<int>")
+    got = {r.doc_id: r.decoded for r in piece_bpe.decode_pieces(rows).collect()}
+    assert got == {-1: ""} | {k: library.decode(x) for k, x in enumerate(lists)}
 
 
 def _one_apart(a: str, b: str) -> bool:
