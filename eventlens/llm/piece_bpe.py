@@ -212,9 +212,9 @@ def decode_pieces(df: DataFrame, ids: str = "ids", decoded: str = "decoded", mod
             return data[next((i for i in row if not spm.is_control(i)), None) in spaced:].decode("utf-8", "replace")
         for batch in batches:
             lists = batch.column(ids)
-            flat = lists.flatten().to_numpy().tolist()
+            flat = lists.flatten().to_numpy()
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-            texts = [join(flat[i:j]) for i, j in zip([0, *ends], ends)]
+            texts = [join(flat[i:j].tolist()) for i, j in zip([0, *ends], ends)]
             yield with_columns(batch, {decoded: pa.array(texts, pa.string())})
     rows = df.drop(decoded)
     return rows.mapInArrow(decode, rows.withColumn(decoded, F.lit("")).schema)
