@@ -38,14 +38,18 @@ def order_statuses(events: DataFrame, timeout: int = TIMEOUT_S) -> DataFrame:
     eligible = F.col("c").isNull() | (F.col("p.epoch_s") >= F.col("c.epoch_s"))
     first_pay = (pays.join(creates, "order_id", "left").groupBy("order_id")
                      .agg(F.min(F.when(eligible, F.col("p"))).alias("p")))
-    both = creates.join(first_pay, "order_id", "full")
+    return payment_status(creates.join(first_pay, "order_id", "full"), timeout)
+
+
+def payment_status(orders: DataFrame, timeout: int = TIMEOUT_S) -> DataFrame:
+    """The columns of ``order_statuses`` from each order's deciding create ``c`` and pay ``p``."""
     c_s, p_s = F.col("c.epoch_s"), F.col("p.epoch_s")
     delay = p_s - c_s
     status = (F.when(F.col("c").isNull(), "pay_without_create")
                .when(F.col("p").isNull(), "unpaid")
                .when(delay < timeout, "paid")
                .otherwise("paid_late"))
-    return both.select(
+    return orders.select(
         "order_id", status.alias("status"),
         F.timestamp_seconds(c_s).alias("create_ts"), F.timestamp_seconds(p_s).alias("pay_ts"),
         F.col("p.tx_id").alias("tx_id"), delay.alias("delay_s"),
@@ -80,10 +84,14 @@ def match_receipts(pays: DataFrame, receipts: DataFrame,
                         F.col("epoch_s").alias("receipt_s"), "pay_channel")
     cond = ((p["tx_id"] == r["r_tx"])
             & r["receipt_s"].between(p["pay_s"] - bound, p["pay_s"] + bound))
-    j = p.join(r, cond, "full")
+    return receipt_status(p.join(r, cond, "full"))
+
+
+def receipt_status(joined: DataFrame) -> DataFrame:
+    """The columns of ``match_receipts`` from pays and receipts joined in full."""
     status = (F.when(F.col("pay_seq").isNull(), "receipt_only")
                .when(F.col("receipt_seq").isNull(), "pay_only").otherwise("matched"))
-    return j.select(F.coalesce("tx_id", "r_tx").alias("tx_id"), "order_id", "pay_seq",
+    return joined.select(F.coalesce("tx_id", "r_tx").alias("tx_id"), "order_id", "pay_seq",
                     "receipt_seq", F.timestamp_seconds("pay_s").alias("pay_ts"),
                     F.timestamp_seconds("receipt_s").alias("receipt_ts"), "pay_channel",
                     status.alias("status"), "pay_s", "receipt_s")

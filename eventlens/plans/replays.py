@@ -14,7 +14,7 @@ Streaming; tests hold them equal to the plans here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.clock import not_behind, with_stream_clock
@@ -73,12 +73,19 @@ def stream_hot_items_job(spark: SparkSession, data_dir: str, n: int = S.TOP) ->
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and window, views dropped because the window had closed."""
-    views = _views_clocked(spark, data_dir, ["item_id"])
+    return dropped_views(_views_clocked(spark, data_dir, ["item_id"]))
+
+
+def last_closed_end() -> Column:
+    """The last 5-minute window end that the stream time had reached when a row arrived."""
+    return first_window_end(F.col("stream_time"), S.FIVE_MIN) - F.lit(S.FIVE_MIN)
+
+
+def dropped_views(views: DataFrame) -> DataFrame:
+    """Per item and window, how many of the views with their ``stream_time`` came after it had closed."""
     # Windows of a view that had closed: ends in (t, t + size] at or before m.
     ranged = window_end_ranges(views, "epoch_s", S.HOUR, S.FIVE_MIN)
-    closed_last = F.least(F.col("_last_end"),
-                          first_window_end(F.col("stream_time"), S.FIVE_MIN) - F.lit(S.FIVE_MIN))
-    dropped = (ranged.withColumn("_last_end", closed_last)
+    dropped = (ranged.withColumn("_last_end", F.least(F.col("_last_end"), last_closed_end()))
                      .where(F.col("stream_time").isNotNull()
                             & (F.col("_first_end") <= F.col("_last_end"))))
     spread = dropped.select("item_id", F.explode(F.sequence(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.plans.feeds import FEED_FIELDS, number_lines, parse_lines
+from eventlens.streaming.arrivals import first_deliveries
 
 SHOP_SCHEMA = "user_id bigint, item_id bigint, category_id int, behavior string, epoch_s bigint, seq bigint"
 
@@ -40,12 +41,11 @@ def dedup_replays(spark: SparkSession, folder: str, out_dir: str, checkpoint: st
                   files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each arrival offset (``seq``) once; later deliveries of it are dropped.
 
-    A replay may come any time after its original, so the seen offsets are
-    kept in the state store (RocksDB, spread over the shuffle partitions by
-    ``seq``) rather than evicted by a watermark.
+    A replay may come any time after its original, so all seen offsets are
+    kept, as compressed bitmaps (see ``eventlens.streaming.arrivals``).
     """
     events = read_event_stream(spark, folder, files_per_batch=files_per_batch)
-    return _start(events.dropDuplicates(["seq"]), out_dir, checkpoint, trigger)
+    return _start(first_deliveries(events), out_dir, checkpoint, trigger)
 
 
 def ingest_files(spark: SparkSession, feed: str, folder: str, valid_dir: str,
