@@ -10,7 +10,8 @@ from __future__ import annotations
 import pytest
 
 import compare
-from eventlens.plans import clicks, feeds, logins, market, orders, profiles, replays, shop, traffic
+from eventlens.plans import (attribution, clicks, conversion, feeds, logins, market, orders, profiles, replays, shop, takeovers,
+                             traffic, visits)
 
 JOBS = {
     "hot_items_job": (shop.hot_items_job, shop.HOT_ITEMS_SQL),
@@ -54,6 +55,11 @@ JOBS = {
     "split_and_cast": (feeds.split_and_cast, feeds.SPLIT_AND_CAST_SQL),
     "replay_dedup": (profiles.replay_dedup, profiles.REPLAY_DEDUP_SQL),
     "user_activity_risk": (profiles.user_activity_risk, profiles.USER_ACTIVITY_RISK_SQL),
+    "ad_purchase_attribution_job": (attribution.ad_purchase_attribution_job, attribution.AD_PURCHASE_ATTRIBUTION_SQL),
+    "visit_session_job": (visits.visit_session_job, visits.VISITS_SQL),
+    "shopping_funnel_job": (conversion.shopping_funnel_job, conversion.SHOPPING_FUNNEL_SQL),
+    "items_bought_together_job": (conversion.items_bought_together_job, conversion.ITEMS_BOUGHT_TOGETHER_SQL),
+    "login_takeover_job": (takeovers.login_takeover_job, takeovers.LOGIN_TAKEOVER_SQL),
     "stream_watermark_ascending": (replays.stream_watermark_ascending, replays.WATERMARK_ASCENDING_SQL),
     "stream_watermark_bounded": (replays.stream_watermark_bounded, replays.WATERMARK_BOUNDED_SQL),
     "stream_late_data": (replays.stream_late_data, replays.STREAM_LATE_DATA_SQL),
