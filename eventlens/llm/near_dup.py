@@ -28,11 +28,17 @@ from eventlens.llm.text import map_text, mix, row_of, shingle_sets
 
 WORDS = 5
 PERCENT = 75
-# A shingle counts as frequent when it makes up more than one part in so many of
-# all shingles. There can be no more frequent shingles than this number.
-FREQUENT_PARTS = 1 << 20
-# Prefix shingles that one task looks through for repeated ones.
+# Sets that hold a shingle before it counts as common.
+COMMON = 3
+# How common shingles are is looked up in a table of two to this power of slots, two bytes
+# each, which is sent to all tasks; at most this many shingles are entered.
+SLOT_BITS = 24
+LISTED = 1 << 22
+# The postings of a shingle that this many sets hold are dealt over tasks.
+HOT = 1 << 14
+# Shingles that one task counts or looks through at once, and the bytes of text for each.
 BUCKET_ENTRIES = 1 << 18
+SHINGLE_BYTES = 6
 # Slots that tell which documents take part in a comparison; sent to all tasks.
 SLOTS = 4_194_301
 # Sets are told apart early by how many shingles they have in each range of hashes.
@@ -69,66 +75,107 @@ def least_difference(one: bytes, two: bytes) -> int:
     return int(np.abs(a.reshape(ranges, -1).sum(axis=1) - b.reshape(ranges, -1).sum(axis=1)).sum())
 
 
+def _packed(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the bytes of all its values."""
+    order = np.argsort(bucket, kind="stable")
+    found, start = np.unique(bucket[order], return_index=True)
+    stop = [*start[1:], len(order)]
+    values = [[x[i:j].tobytes() for i, j in zip(start, stop, strict=True)] for x in (c[order] for c in columns.values())]
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *(pa.array(v, pa.binary()) for v in values)], names=["bucket", *columns])
+
+
+def _unpacked(group: pa.Table, **kinds: type) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(group.column(name).to_pylist()), kind) for name, kind in kinds.items()]
+
+
+def _first_of_equal(own: np.ndarray) -> np.ndarray:
+    """Which sets come first among equal ones of a batch; the others count for nothing."""
+    first = np.zeros(len(own), bool)
+    first[np.unique(own, return_index=True)[1]] = True
+    return first
+
+
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """A row for each document's set, and one for each shingle repeated within a batch."""
+    """The size, fingerprints and shape of each document's set."""
     def summarise(batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, at = shingle_sets(batch.column(1), words)
         first, second = _prints(shingles, at)
-        values, times = np.unique(shingles, return_counts=True)
-        values, times = values[times > 1].view(np.int64), times[times > 1].astype(np.int64)
-        no_document, no_shingle = pa.nulls(len(values), pa.int64()), pa.nulls(batch.num_rows, pa.int64())
-        columns = {"doc_id": (batch.column(0), no_document), "size": (pa.array(np.diff(at)), no_document),
-                   "set": (pa.array(first), no_document), "check": (pa.array(second), no_document),
-                   "shape": (pa.array(_shapes(shingles, at), pa.binary()), pa.nulls(len(values), pa.binary())),
-                   "shingle": (no_shingle, pa.array(values)), "times": (no_shingle, pa.array(times))}
-        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns.values()], names=list(columns))
-    return map_text(docs, "text", summarise,
-                    "doc_id long, size long, set long, check long, shape binary, shingle long, times long")
-
-
-def _prefixes(docs: DataFrame, frequent: DataFrame, total: int, words: int, percent: int) -> DataFrame:
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(np.diff(at)), pa.array(first), pa.array(second), pa.array(_shapes(shingles, at), pa.binary())],
+            names=["doc_id", "size", "set", "check", "shape"])
+    return map_text(docs, "text", summarise, "doc_id long, size long, set long, check long, shape binary")
+
+
+def _level(times: np.ndarray) -> np.ndarray:
+    """Counts as 16-bit numbers in the same order: exact up to 2048, then to a thousandth."""
+    return (times * 2.0 ** -14).astype(np.float16).view(np.uint16)
+
+
+def _levels(docs: DataFrame, words: int) -> np.ndarray:
+    """How common shingles are: for each slot, the level of the most common shingle whose hash begins with its number.
+
+    All shingles are counted, each by its own part of their hashes. Most are in one set or two; only common
+    ones are entered. If there are too many, the least common are left out, which makes prefixes less rare but loses no link.
+    A rare shingle that shares its slot with a common one just moves back in the order of every set.
+    """
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (text_bytes // SHINGLE_BYTES // BUCKET_ENTRIES).bit_length()
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, at = shingle_sets(batch.column(0), words)
+        kept = _first_of_equal(_prints(shingles, at)[0])[row_of(at)]
+        values, times = np.unique(shingles[kept] >> np.uint64(32 - bits), return_counts=True)
+        return _packed((values >> np.uint64(32)).astype(np.int64), value=values.astype(np.uint32), times=times.astype(np.int32))
+
+    def add_up(group: pa.Table) -> pa.Table:
+        value, times = _unpacked(group, value=np.uint32, times=np.int32)
+        order = np.argsort(value)
+        value = value[order].astype(np.int64)
+        first = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+        total = np.add.reduceat(times[order], first, dtype=np.int64)
+        common = total >= COMMON
+        slot = (group.column("bucket")[0].as_py() << 32 | value[first[common]]) >> (32 + bits - SLOT_BITS)
+        return pa.table({"slot": slot.astype(np.int32), "times": total[common]})
+
+    counted = map_text(docs.select("text"), "text", count, "bucket long, value binary, times binary")
+    common = materialize(counted.groupBy("bucket").applyInArrow(add_up, "slot int, times long"), "common-shingles")
+    entries = common.groupBy(F.floor(F.log2("times")).alias("power")).agg(F.count("*").alias("n")).collect()
+    least = next(k for k in range(65) if sum(r.n for r in entries if r.power >= k) <= LISTED)
+    listed = common.where(F.col("times") >= 2 ** least).toArrow()
+    levels = np.zeros(1 << SLOT_BITS, np.uint16)
+    np.maximum.at(levels, listed.column("slot").to_numpy(), _level(listed.column("times").to_numpy()))
+    return levels
+
+
+def _prefixes(docs: DataFrame, levels: np.ndarray, total: int, words: int, percent: int) -> DataFrame:
     """Prefix shingles that more than one set may hold: ``shingle``, ``set``, ``size``, ``place``.
 
     Most prefix shingles occur once and can link nothing. They are sent by hash,
     packed, to buckets of bounded size in which only repeated ones survive.
-    Frequent shingles need no such look and are dealt out evenly instead, so no
+    Very common shingles need no such look and are dealt out evenly instead, so no
     bucket gets all occurrences of one.
     """
-    known = sorted((r.shingle, r.times) for r in frequent.collect())  # at most FREQUENT_PARTS rows
-    table = np.array(known, np.int64).reshape(-1, 2)
-    shared = docs.sparkSession.sparkContext.broadcast((table[:, 0].copy(), table[:, 1].copy()))
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
     buckets = max(1, total // 4 // BUCKET_ENTRIES)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values, times = shared.value
         shingles, at = shingle_sets(batch.column(0), words)
         own, _ = _prints(shingles, at)
         size, row = np.diff(at), row_of(at)
-        shingles = shingles.view(np.int64)
-        near = np.minimum(np.searchsorted(values, shingles), max(len(values) - 1, 0))
-        often = np.where(values[near] == shingles, times[near], 0) if len(values) else np.zeros(len(shingles), np.int64)
-        # Rarest first: a document's shingles by frequency, then by hash.
-        order = np.lexsort((often, row))
-        shingles, often = shingles[order], often[order]
+        level = shared.value[(shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+        # Rarest first: a document's shingles by how common they are, then by hash.
+        order = np.lexsort((level, row))
+        shingles, level = shingles[order], level[order]
         place = np.arange(len(row)) - at[:-1][row]
-        _, only = np.unique(own, return_index=True)  # equal sets of a batch count once
-        once = np.zeros(len(size), bool)
-        once[only] = True
-        keep = once[row] & (place < (size - -(-size * percent // 100) + 1)[row])
-        shingles, often, place, row = shingles[keep], often[keep], place[keep], row[keep]
-        spread = mix(np.where(often > 0, own[row], shingles).view(np.uint64)) % np.uint64(buckets)
-        bucket = spread.astype(np.int64) + np.where(often > 0, buckets, 0)
-        order = np.argsort(bucket, kind="stable")
-        found, start = np.unique(bucket[order], return_index=True)
-        packed = [x[order] for x in (shingles, own[row], size[row].astype(np.int32), place.astype(np.int32))]
-        stop = [*start[1:], len(order)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found), *(pa.array([x[i:j].tobytes() for i, j in zip(start, stop, strict=True)], pa.binary()) for x in packed)],
-            names=["bucket", "shingle", "set", "size", "place"])
+        keep = _first_of_equal(own)[row] & (place < (size - -(-size * percent // 100) + 1)[row])
+        shingles, level, place, row = shingles[keep], level[keep], place[keep], row[keep]
+        hot = level >= _level(np.array(HOT))
+        spread = mix(np.where(hot, own[row].view(np.uint64), shingles)) % np.uint64(buckets)
+        return _packed(spread.astype(np.int64) + np.where(hot, buckets, 0), shingle=shingles, set=own[row],
+                       size=size[row].astype(np.int32), place=place.astype(np.int32))
 
     def repeated(group: pa.Table) -> pa.Table:
-        shingle, own, size, place = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in
-                                     (("shingle", np.int64), ("set", np.int64), ("size", np.int32), ("place", np.int32)))
+        shingle, own, size, place = _unpacked(group, shingle=np.int64, set=np.int64, size=np.int32, place=np.int32)
         if group.column("bucket")[0].as_py() < buckets:
             order = np.argsort(shingle)
             same = shingle[order[1:]] == shingle[order[:-1]]
@@ -207,13 +254,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     belong to one document.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    summaries = materialize(_summaries(rows, words), "shingle-summaries")
-    sized = summaries.where("shingle is null").select("doc_id", "size", "set", "check", "shape")
+    sized = materialize(_summaries(rows, words), "shingle-summaries")
     total = sized.agg(F.sum("size")).first()[0] or 0
-    frequent = (summaries.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
-                .where(F.col("times") > total / FREQUENT_PARTS))
     linkable = rows.where("doc_id is not null")
-    postings = materialize(_prefixes(linkable, frequent, total, words, percent).distinct(), "prefixes")
+    postings = materialize(_prefixes(linkable, _levels(linkable, words), total, words, percent).distinct(), "prefixes")
     classes = materialize(sized.where("size > 0 and doc_id is not null").groupBy("set", "check")
                           .agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("shape").alias("shape")), "equal-sets")
 
