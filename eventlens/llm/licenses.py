@@ -26,8 +26,14 @@ _BSD = ("Redistribution and use in source and binary forms, with or without modi
         "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
         "list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
         "distribution.")
+# Kinds of Creative Commons licences: how the short and the long name go on after "BY" and "Attribution".
+_CREATIVE_COMMONS = (("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"), ("-ND", "-NoDerivatives"),
+                     ("-NC-SA", "-NonCommercial-ShareAlike"), ("-NC-ND", "-NonCommercial-NoDerivatives"))
 # Short notices as authors put them into files, by SPDX identifier.
 TEMPLATES = (
+    *((f"CC-BY{short}-4.0", f"Licensed under CC BY{short} 4.0.") for short, _ in _CREATIVE_COMMONS),
+    *((f"CC-BY{short}-4.0", f"This work is licensed under a Creative Commons Attribution{long} 4.0 International License.")
+      for short, long in _CREATIVE_COMMONS),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at "
@@ -41,6 +47,9 @@ TEMPLATES = (
             "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                 "option) any later version."),
@@ -61,11 +70,8 @@ TEMPLATES = (
     ("ISC", "Licensed under the ISC License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("BSD-2-Clause", _BSD),
     ("BSD-3-Clause", _BSD + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
@@ -74,6 +80,8 @@ TEMPLATES = (
                 "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
 )
 THRESHOLD = 0.8
+# Words that make another licence of a notice that is otherwise the same.
+TELLING = frozenset(["sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives", "noderivs", "lesser", "affero"])
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -90,10 +98,12 @@ class Template:
         words = tuple(_WORD.findall(text.lower()))
         return cls(name, words, frozenset(zip(("", *words), (*words, ""), strict=True)))
 
-    def same_version(self, words: list[str]) -> bool:
-        """Whether a passage names the version that this notice names, if any."""
+    def same_license(self, words: list[str], after: list[str]) -> bool:
+        """Whether a passage, or the word after it, names this notice's version, and the passage has its telling words and no others."""
+        if TELLING.intersection(words) != TELLING.intersection(self.words):
+            return False
         named = {word for before, word in self.pairs if word.isdigit() and not before.isdigit()}
-        return named <= {word.removeprefix("v") for word in words}
+        return named <= {word.removeprefix("v") for word in [*words, *after]}
 
 
 @dataclass(frozen=True)
@@ -170,7 +180,7 @@ class Scanner:
                 if start == first or words[start] == template.words[0]:
                     best = self._from(template, words, start, longest)
                     # The number may stand just behind a passage that fits better without it.
-                    if best and template.same_version(words[start:best.stop + 1]):
+                    if best and template.same_license(words[start:best.stop], words[best.stop:best.stop + 1]):
                         yield best
             done = first
 

@@ -280,3 +280,19 @@ def test_pipeline_without_languages_keeps_texts(spark):
 
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 ...", None), (3, None, None), (4, "漢字", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
+@pytest.mark.parametrize(("notice", "license"), [
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 2.", None),
+    ("Licensed under CC BY-ND 3.0.", None), ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0")])
+def test_licenses_are_told_apart_by_a_word(notice, license):
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.THRESHOLD)
+    for text in (notice, f"Copyright 2020 by the authors. {notice} All else follows here."):
+        assert [m.license for m in scanner.scan(text)] == ([license] if license else [])
