@@ -15,6 +15,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("epoch_s", T.LongType()),
         T.StructField("seq", T.LongType()),
     ]),
+    "shop_event_batches": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]),
     "ad_clicks": T.StructType([
         T.StructField("user_id", T.LongType()),
         T.StructField("ad_id", T.LongType()),

@@ -11,7 +11,7 @@ repeated after a failure replaces what it wrote before.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ class StreamJob:
     delay: int = 0
     reach: int | None = None
     time: str = "epoch_s"
+    # Rows count as arriving with their whole micro-batch, so results name the batch that settled them.
+    whole_batches: bool = False
 
 
 def _views(rows: DataFrame) -> DataFrame:
@@ -73,6 +75,8 @@ _LAST_FAILURE = "unix_seconds(last_fail_ts)"
 
 ITEM_VIEW_COUNTS = StreamJob("shop_events", _item_counts, _WINDOW_END, reach=shop.HOUR)
 HOT_ITEMS = StreamJob("shop_events", lambda rows: shop.rank_windows(_item_counts(rows), "item_id", shop.TOP), _WINDOW_END, reach=shop.HOUR)
+# The partition of a result is the batch that closed its window.
+HOT_ITEMS_BY_BATCH = replace(HOT_ITEMS, whole_batches=True)
 PAGE_VIEWS = StreamJob("shop_events", lambda rows: traffic.hourly_page_views(_in_open_hour(rows)), _WINDOW_END, PAGE_DELAY_S, traffic.HOUR)
 UNIQUE_VISITORS = StreamJob("shop_events", lambda rows: traffic.hourly_unique_visitors(_in_open_hour(rows)), _WINDOW_END, PAGE_DELAY_S, traffic.HOUR)
 MARKET_BY_CHANNEL = StreamJob("market_events", lambda rows: _promotions(rows, ["channel", "behavior"]), "unix_millis(window_end)",
@@ -135,7 +139,11 @@ class StreamRun:
             if before is not None:  # a replay has its original's time, so only rows of that span can match
                 seen = _read(self.spark, f"{self.dir}/rows", self.row_schema, batch_id).where(F.col(time).between(low, high))
                 new = batch.join(seen.select("seq"), "seq", "left_anti")
-            clocked = with_stream_clock(new, time).withColumn("stream_time", F.greatest("stream_time", F.lit(before).cast("long")))
+            earlier = F.lit(before).cast("long")
+            if self.job.whole_batches:
+                clocked = new.withColumn("stream_time", earlier)
+            else:
+                clocked = with_stream_clock(new, time).withColumn("stream_time", F.greatest("stream_time", earlier))
             clocked.select(*SCHEMAS[self.job.feed].names, "stream_time").write.mode("overwrite").parquet(f"{self.dir}/rows/batch={batch_id}")
             now = max(high, high if before is None else before)
             self._settle(before, now, batch_id + 1, str(batch_id))

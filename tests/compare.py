@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("shop_events", "ad_clicks", "login_events", "order_events", "pay_receipts",
-          "market_events", "feed_lines")
+          "market_events", "feed_lines", "shop_event_batches")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

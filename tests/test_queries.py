@@ -10,8 +10,8 @@ from __future__ import annotations
 import pytest
 
 import compare
-from eventlens.plans import (attribution, clicks, conversion, feeds, logins, market, orders, profiles, replays, shop, takeovers,
-                             traffic, visits)
+from eventlens.plans import (attribution, batches, clicks, conversion, feeds, logins, market, orders, profiles, replays, shop,
+                             takeovers, traffic, visits)
 
 JOBS = {
     "hot_items_job": (shop.hot_items_job, shop.HOT_ITEMS_SQL),
@@ -60,6 +60,8 @@ JOBS = {
     "shopping_funnel_job": (conversion.shopping_funnel_job, conversion.SHOPPING_FUNNEL_SQL),
     "items_bought_together_job": (conversion.items_bought_together_job, conversion.ITEMS_BOUGHT_TOGETHER_SQL),
     "login_takeover_job": (takeovers.login_takeover_job, takeovers.LOGIN_TAKEOVER_SQL),
+    "item_views_upsert_job": (batches.item_views_upsert_job, batches.ITEM_VIEWS_UPSERT_SQL),
+    "hot_items_by_batch": (batches.hot_items_by_batch, batches.HOT_ITEMS_BY_BATCH_SQL),
     "stream_watermark_ascending": (replays.stream_watermark_ascending, replays.WATERMARK_ASCENDING_SQL),
     "stream_watermark_bounded": (replays.stream_watermark_bounded, replays.WATERMARK_BOUNDED_SQL),
     "stream_late_data": (replays.stream_late_data, replays.STREAM_LATE_DATA_SQL),
