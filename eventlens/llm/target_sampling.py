@@ -29,7 +29,8 @@ from eventlens.operators.scan import running_aggregate
 BUCKETS = 10_000
 SEED = 7
 # Feature occurrences interned at once; bounds a task's memory for texts of any length.
-_BLOCK = 1 << 20
+# Tables of this size stay in the processor's cache.
+_BLOCK = 1 << 16
 
 # Words are ASCII letters and digits and everything beyond ASCII.
 _LETTERS = np.zeros(256, bool)
