@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.plans import replays
 from eventlens.streaming import jobs
@@ -70,3 +71,20 @@ def test_results_do_not_depend_on_batches(spark, tmp_path, job, plan):
     _, got = spark_rows(spark.read.parquet(run.results).select(*columns))
     assert want
     assert got == want
+
+
+def test_open_rows_stay_few(spark):
+    """Made-up rows of one busy user: only what a later result may need is carried on."""
+    day = START // 86_400 * 86_400 - 8 * 3600
+    clicks = spark.range(500).select(F.lit(1).alias("user_id"), F.lit(2).alias("ad_id"), (day + F.col("id")).alias("epoch_s"),
+                                     F.col("id").alias("seq"), F.lit(None).cast("long").alias("stream_time"))
+    for job in (jobs.AD_CLICKS, jobs.CLICK_WARNINGS):
+        assert job.still_open(clicks, day + 500).count() == 101  # the kept clicks and the warning
+        assert job.still_open(clicks, day + 86_400 + 3599).count() == 101  # a window still reaches into the day
+        assert job.still_open(clicks, day + 86_400 + 3600).count() == 0
+    fails = spark.range(1000).select(F.lit(1).alias("user_id"), F.lit("fail").alias("event_type"), (START + F.col("id")).alias("epoch_s"),
+                                     F.col("id").alias("seq"), F.lit(None).cast("long").alias("stream_time"))
+    kept = jobs.LOGIN_BURSTS.still_open(fails, START + 1000)
+    assert sorted(r.seq for r in kept.collect()) == list(range(939, 1000))  # a minute, and the failure before it
+    ended = fails.withColumn("event_type", F.when(F.col("seq") == 939, "success").otherwise("fail"))
+    assert jobs.LOGIN_BURSTS.still_open(ended, START + 1000).count() == 60
