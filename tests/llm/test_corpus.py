@@ -192,6 +192,33 @@ def test_quality(spark, empty):
     assert quality.score_quality(docs, None).where("good").count() == 401
 
 
+def test_all_unlabelled_documents_teach(spark):
+    rng = np.random.default_rng(4)
+    text, slots = rng.normal(size=(300, 5)), rng.integers(0, 64, (300, 2)).astype(np.uint8)
+    views = [text, quality.metadata_view(slots)]
+    unlabelled = spark.createDataFrame([(a.tobytes(), b.tobytes()) for a, b in zip(text, slots)], "text binary, metadata binary").repartition(5)
+    weights = [rng.normal(size=6), rng.normal(size=65)]
+    plain = quality.Logistic(np.array([2.0, 0.0]))
+    teachers = [quality.View(quality.Logistic(rng.normal(size=x.shape[1] + 1)), plain) for x in views]
+    found = quality._taught_slopes(unlabelled, teachers, weights, 0.8)
+    for pupil, (slopes, n) in enumerate(found):
+        p = 1 / (1 + np.exp(-teachers[1 - pupil].logit(views[1 - pupil])))
+        sure = np.maximum(p, 1 - p) >= 0.8
+        x = np.column_stack([views[pupil], np.ones(300)])[sure]
+        guess = 1 / (1 + np.exp(-x @ weights[pupil]))
+        assert n == sure.sum() > 0
+        assert np.allclose(slopes[:, 0], ((p[sure] > 0.5) - guess) @ x)
+        assert np.allclose(slopes[:, 1:], sum(g * (1 - g) * np.outer(r, r) for g, r in zip(guess, x)), atol=1e-5)
+
+
+def test_few_labels_sorted_by_class_calibrate(spark):
+    """Every fourth document is bad, so a quarter taken by position alone would hold one class only."""
+    docs = spark.createDataFrame([(k, "a plain sentence about rivers" if k % 4 else "| | # # | |", "en", "s", 30, "", "") for k in range(40)], SCHEMA)
+    labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(40)], "doc_id long, quality int")
+    found = quality.score_quality(docs, quality.train_quality(docs, labels)).collect()
+    assert all(r.good == (r.doc_id % 4 > 0) for r in found)
+
+
 def test_licenses(spark, empty):
     texts = ["a b\nlicensed under the\napache license version 2.0\nc", "Released under the MIT  License!", "free of any notice", None]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
