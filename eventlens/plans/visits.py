@@ -14,21 +14,36 @@ from eventlens.operators.scan import time_chunk
 from eventlens.sources.tables import events
 
 PAUSE_S = 1800
+_PART = ["user_id", "_hour", "_part"]
 
 
-def visits(shop_events: DataFrame, pause: int = PAUSE_S, chunk_s: int = 3600) -> DataFrame:
-    """One row per visit of distinct events; a new one starts after more than ``pause`` s without any event."""
-    part = ["user_id", "_hour", "_part"]
+def _parted(shop_events: DataFrame, pause: int, chunk_s: int) -> DataFrame:
+    """Events with the part of their user's hour that they belong to."""
     in_hour = Window.partitionBy("user_id", "_hour").orderBy("epoch_s", "seq")
+    return (shop_events.withColumn("_hour", time_chunk("epoch_s", chunk_s))
+            .withColumn("_paused", F.col("epoch_s") - F.lag("epoch_s").over(in_hour) > pause)
+            .withColumn("_part", F.count_if("_paused").over(in_hour)))
+
+
+def _joined(parted: DataFrame, pause: int) -> DataFrame:
+    """Every part with its last second, ``until``, and the first second of its ``visit``."""
     by_user = Window.partitionBy("user_id").orderBy("_hour", "_part")
-    parted = (shop_events.withColumn("_hour", time_chunk("epoch_s", chunk_s))
-              .withColumn("_paused", F.col("epoch_s") - F.lag("epoch_s").over(in_hour) > pause)
-              .withColumn("_part", F.count_if("_paused").over(in_hour)))
-    parts = parted.groupBy(part).agg(F.min("epoch_s").alias("start"), F.max("epoch_s").alias("end"))
-    begins = F.coalesce(F.col("start") - F.lag("end").over(by_user) > pause, F.lit(True))
-    joined = parts.withColumn("_begin", F.when(begins, F.col("start"))).select(*part, F.max("_begin").over(by_user).alias("visit"))
+    parts = parted.groupBy(_PART).agg(F.min("epoch_s").alias("start"), F.max("epoch_s").alias("until"))
+    begins = F.coalesce(F.col("start") - F.lag("until").over(by_user) > pause, F.lit(True))
+    return parts.withColumn("_begin", F.when(begins, F.col("start"))).select(*_PART, "until", F.max("_begin").over(by_user).alias("visit"))
+
+
+def visit_times(shop_events: DataFrame, pause: int = PAUSE_S, chunk_s: int = 3600) -> DataFrame:
+    """The first and last second of every visit: ``user_id``, ``start``, ``end``."""
+    parts = _joined(_parted(shop_events, pause, chunk_s), pause)
+    return parts.groupBy("user_id", F.col("visit").alias("start")).agg(F.max("until").alias("end"))
+
+
+def visits(shop_events: DataFrame, pause: int = PAUSE_S, chunk_s: int = 3600) -> DataFrame:
+    """One row per visit of distinct events; a new one starts after more than ``pause`` s without any event."""
+    parted = _parted(shop_events, pause, chunk_s)
     # Items are counted as groups of their own, so a visit to very many of them is spread over tasks.
-    items = (parted.join(joined, part).groupBy("user_id", "visit", "item_id")
+    items = (parted.join(_joined(parted, pause), _PART).groupBy("user_id", "visit", "item_id")
              .agg(F.min(F.struct("epoch_s", "seq", "item_id")).alias("first"), F.max("epoch_s").alias("end"), F.count("*").alias("events"),
                   F.count_if(F.col("behavior") == "pv").alias("views"), F.count_if(F.col("behavior") == "buy").alias("purchases")))
     whole = items.groupBy("user_id", "visit").agg(

@@ -11,7 +11,7 @@ import pytest
 
 import compare
 from eventlens.plans import (attribution, batches, clicks, conversion, feeds, logins, market, orders, profiles, replays, shop,
-                             takeovers, traffic, visits)
+                             takeovers, traffic, visitors, visits)
 
 JOBS = {
     "hot_items_job": (shop.hot_items_job, shop.HOT_ITEMS_SQL),
@@ -57,6 +57,8 @@ JOBS = {
     "user_activity_risk": (profiles.user_activity_risk, profiles.USER_ACTIVITY_RISK_SQL),
     "ad_purchase_attribution_job": (attribution.ad_purchase_attribution_job, attribution.AD_PURCHASE_ATTRIBUTION_SQL),
     "visit_session_job": (visits.visit_session_job, visits.VISITS_SQL),
+    "peak_visitors_job": (visitors.peak_visitors_job, visitors.PEAK_VISITORS_SQL),
+    "visitor_retention_job": (visitors.visitor_retention_job, visitors.VISITOR_RETENTION_SQL),
     "shopping_funnel_job": (conversion.shopping_funnel_job, conversion.SHOPPING_FUNNEL_SQL),
     "items_bought_together_job": (conversion.items_bought_together_job, conversion.ITEMS_BOUGHT_TOGETHER_SQL),
     "login_takeover_job": (takeovers.login_takeover_job, takeovers.LOGIN_TAKEOVER_SQL),

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from eventlens.plans import attribution, conversion, takeovers, visits
+from eventlens.plans import attribution, conversion, takeovers, visitors, visits
 
 NOON = 1_764_000_000 // 86_400 * 86_400 + 43_200
 EVENT = "user_id long, item_id long, behavior string, epoch_s long, seq long"
@@ -93,3 +93,17 @@ def test_purchases_count_for_an_hour(spark):
     bought = [(1, NOON + t, k) for k, t in enumerate([-1, 0, 0, 3599, 3600])]
     purchases = spark.createDataFrame(bought, "user_id long, epoch_s long, seq long")
     assert {r.seq: r.purchases for r in takeovers.purchases_after(logins, purchases).collect()} == {7: 3, 8: 0}
+
+
+def test_peaks_count_whole_seconds_on_both_sides_of_midnight(spark):
+    midnight = NOON + 4 * 3600  # in UTC+8
+    times = [(midnight - 10, midnight + 5), (midnight - 5, midnight - 1), (midnight - 1, midnight - 1), (midnight + 5, midnight + 5),
+             (midnight + 6, midnight + 9)]
+    found = visitors.daily_peaks(spark.createDataFrame(times, "start long, end long")).selectExpr("peak", "unix_seconds(peak_ts) t", "visits", "day")
+    assert [tuple(r)[:3] for r in found.orderBy("day").collect()] == [(3, midnight - 1, 3), (2, midnight + 5, 3)]
+
+
+def test_visitors_return(spark):
+    views = [(1, 1), (1, 1), (1, 3), (2, 1), (3, 2), (3, 3), (None, 1)]
+    found = visitors.retention(spark.createDataFrame(views, "user_id long, day int")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 2), (1, 3, 2, 1), (2, 2, 1, 1), (2, 3, 1, 1)]
