@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from eventlens.plans import (attribution, batches, clicks, conversion, feeds, logins, market, orders, profiles, replays, shop,
+from eventlens.plans import (attribution, batches, clicks, conversion, feeds, installs, logins, market, orders, profiles, replays, shop,
                              takeovers, traffic, visitors, visits)
 
 JOBS = {
@@ -56,6 +56,7 @@ JOBS = {
     "replay_dedup": (profiles.replay_dedup, profiles.REPLAY_DEDUP_SQL),
     "user_activity_risk": (profiles.user_activity_risk, profiles.USER_ACTIVITY_RISK_SQL),
     "ad_purchase_attribution_job": (attribution.ad_purchase_attribution_job, attribution.AD_PURCHASE_ATTRIBUTION_SQL),
+    "app_installed_base_job": (installs.app_installed_base_job, installs.INSTALLED_BASE_SQL),
     "visit_session_job": (visits.visit_session_job, visits.VISITS_SQL),
     "peak_visitors_job": (visitors.peak_visitors_job, visitors.PEAK_VISITORS_SQL),
     "visitor_retention_job": (visitors.visitor_retention_job, visitors.VISITOR_RETENTION_SQL),

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from eventlens.plans import attribution, conversion, takeovers, visitors, visits
+from eventlens.plans import attribution, conversion, installs, takeovers, visitors, visits
 
 NOON = 1_764_000_000 // 86_400 * 86_400 + 43_200
 EVENT = "user_id long, item_id long, behavior string, epoch_s long, seq long"
@@ -107,3 +107,13 @@ def test_visitors_return(spark):
     views = [(1, 1), (1, 1), (1, 3), (2, 1), (3, 2), (3, 3), (None, 1)]
     found = visitors.retention(spark.createDataFrame(views, "user_id long, day int")).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 2, 2), (1, 3, 2, 1), (2, 2, 1, 1), (2, 3, 1, 1)]
+
+
+def test_devices_hold_the_app_until_they_remove_it(spark):
+    day, rows = 86_400_000, [
+        ("a", "install", "x", 0, 1), ("a", "uninstall", "x", 3, 2), ("b", "install", None, 0, 3), ("b", "install", "x", 1, 4),
+        ("c", "install", "x", 1, 5), ("c", "uninstall", "x", 1, 6), ("d", "view", "x", 4, 7)]
+    app_events = spark.createDataFrame([(u, b, c, d * day, seq) for u, b, c, d, seq in rows],
+                                       "user_id string, behavior string, channel string, epoch_ms long, seq long")
+    found = installs.installed_base(app_events).selectExpr("unix_date(day)", "channel", "devices", "installed_today").collect()
+    assert {tuple(r) for r in found} == {(0, "x", 1, 1), (0, None, 1, 1), (1, "x", 2, 1), (3, "x", 1, 0), (4, "x", 1, 0)}
