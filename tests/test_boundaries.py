@@ -76,7 +76,9 @@ def test_clicks_and_warnings_are_written_from_one_pass(spark, data_root, tmp_pat
     folder = f"{data_root}/sf0.001"
     clicks.write_ad_click_job(spark, folder, str(tmp_path))
     for name, query in (("kept_clicks", clicks.click_cap), ("click_warnings", clicks.click_blacklist)):
-        assert spark.read.parquet(f"{tmp_path}/{name}.parquet").exceptAll(query(spark, folder)).count() == 0
+        written, wanted = spark.read.parquet(f"{tmp_path}/{name}.parquet"), query(spark, folder)
+        assert written.exceptAll(wanted).isEmpty()
+        assert wanted.exceptAll(written).isEmpty()
 
 
 def test_small_groups_are_estimated_within_five_percent(spark, tmp_path):
