@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from compare import spark_rows
 from eventlens.functions.parse import strict_integer
 from eventlens.operators import windows
 from eventlens.plans import clicks, logins, orders, shop, traffic
@@ -76,9 +77,8 @@ def test_clicks_and_warnings_are_written_from_one_pass(spark, data_root, tmp_pat
     folder = f"{data_root}/sf0.001"
     clicks.write_ad_click_job(spark, folder, str(tmp_path))
     for name, query in (("kept_clicks", clicks.click_cap), ("click_warnings", clicks.click_blacklist)):
-        written, wanted = spark.read.parquet(f"{tmp_path}/{name}.parquet"), query(spark, folder)
-        assert written.exceptAll(wanted).isEmpty()
-        assert wanted.exceptAll(written).isEmpty()
+        wanted = query(spark, folder)
+        assert spark_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet").select(wanted.columns)) == spark_rows(wanted)
 
 
 def test_small_groups_are_estimated_within_five_percent(spark, tmp_path):
