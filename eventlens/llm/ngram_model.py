@@ -8,23 +8,26 @@ word's own frequency.
 
 What the executors receive is bounded. Words that make up more than one part in
 2**22 of the corpus are sent with their exact counts; there are fewer than 2**22
-of them. The filter grows with the corpus, so it is cut by hash into parts of at
-most ``ROUND_BYTES``, and the texts are scored in one round for each part. The
-counts of all other words come from the filter too. With several parts they are
-read first, in rounds of their own, as any round can need any word's count.
+of them. The filter, which also has the counts of all other words, grows with the
+corpus. So it is cut by hash into parts of at most ``ROUND_BYTES``, each a file that
+Spark copies to the executors. A task looks its keys up in one round for each part and
+maps only that part into memory, so texts are read once and never written again.
 """
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import materialize
-from eventlens.llm.text import column_bytes, map_text, mix, row_of, with_columns, word_hashes
+from eventlens.llm.text import map_text, mix, row_of, with_columns, word_hashes
 
 ROUND_BYTES = 256 << 20
 FREQUENT_PARTS = 1 << 22
@@ -39,7 +42,6 @@ LEVELS = np.array(sorted({1, *(2 ** k for k in range(1, 50)), *(3 * 2 ** k for k
 _END = np.uint64(0x5851F42D4C957F2D)
 _CONTEXT = np.uint64(0x2545F4914F6CDD1D)
 _HALF = np.uint64(32)
-_LEVELS = "_levels"
 
 
 def _scaled(keys: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -96,6 +98,24 @@ class CountFilter:
         return out
 
 
+@dataclass(frozen=True)
+class FilterFiles:
+    """The whole filter on an executor's disk: the file of each round, and where its segments start."""
+
+    names: list[str]
+    starts: list[np.ndarray]
+
+    def level(self, keys: np.ndarray, rounds: np.ndarray) -> np.ndarray:
+        """How many levels each key has reached in the part that its round names."""
+        out = np.zeros(len(keys), np.int64)
+        for turn, (name, starts) in enumerate(zip(self.names, self.starts, strict=True)):
+            own = np.flatnonzero(rounds == turn)
+            if len(own) and starts[-1]:
+                words = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r"))
+                out[own] = CountFilter(words, starts).level(keys[own])
+        return out
+
+
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with an end after each text, and where each text starts."""
     words, at = word_hashes(column)
@@ -219,67 +239,51 @@ def _load(model: NgramModel, turn: int) -> CountFilter:
     return CountFilter(np.concatenate(ordered), np.concatenate([[0], np.cumsum([len(x) for x in ordered])]))
 
 
+def _distribute(model: NgramModel) -> FilterFiles:
+    """Give every executor a copy of the filter; one part at a time passes through memory."""
+    context, folder = model.segments.sparkSession.sparkContext, tempfile.mkdtemp(prefix="eventlens-filter-")
+    files = FilterFiles([], [])
+    for turn in range(model.rounds):
+        part, name = _load(model, turn), f"count-filter-{uuid.uuid4().hex}"
+        part.words.tofile(f"{folder}/{name}")
+        context.addFile(f"{folder}/{name}")
+        files.names.append(name)
+        files.starts.append(part.starts)
+    return files
+
+
 def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
     """Add ``score``, the log10 probability of each whole text and its end.
 
     A null or empty text is an end alone. A column already called ``score`` is replaced.
     """
     out = docs.drop("score").withColumn("score", F.lit(0.0))
-    context = docs.sparkSession.sparkContext
-    vocabulary, rounds = context.broadcast(model.vocabulary), model.rounds
-    if rounds > 1:
-        out = out.withColumn(_LEVELS, F.lit(b""))
-        for turn in range(rounds):
-            read = _level_reader(vocabulary, context.broadcast(_load(model, turn)), turn, rounds, text)
-            out = materialize(map_text(out, text, read, out.schema), "word-levels")
-    for turn in range(rounds):
-        out = map_text(out, text, _scorer(vocabulary, context.broadcast(_load(model, turn)), turn, rounds, text), out.schema)
-        if turn < rounds - 1:
-            out = materialize(out, "scored")
-    return out.drop(_LEVELS)
-
-
-def _level_reader(vocabulary, counted, turn: int, rounds: int, text: str):
-    """Notes the levels of the rare words that one part of the filter holds, a byte for each token."""
-    def read(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, at = _tokens(batch.column(text))
-        words, which = np.unique(tokens, return_inverse=True)
-        levels = np.zeros(len(words), np.uint8)
-        here = np.flatnonzero((vocabulary.value.count(words) == 0) & (_round_of(words, np.zeros(len(words), bool), words, rounds) == turn))
-        levels[here] = counted.value.level(mix(words[here] ^ _CONTEXT))
-        levels = levels[which]
-        if turn:
-            levels = levels + column_bytes(batch.column(_LEVELS))[0]
-        column = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(levels)])
-        return with_columns(batch, {_LEVELS: column})
-    return read
-
-
-def _scorer(vocabulary, counted, turn: int, rounds: int, text: str):
+    vocabulary = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
+    return map_text(out, text, _scorer(vocabulary, _distribute(model), model.rounds, text), out.schema)
+
+
+def _scorer(vocabulary, counted: FilterFiles, rounds: int, text: str):
     upper = np.append(LEVELS[1:], LEVELS[-1] * 2) - 1
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, filled = vocabulary.value, counted.value
+        known = vocabulary.value
         tokens, at = _tokens(batch.column(text))
-        words, first, which = np.unique(tokens, return_index=True, return_inverse=True)
+        words, which = np.unique(tokens, return_inverse=True)
         count = known.count(words)
         # A rare context's count is rounded up, so that its bigrams never add up to more.
         rare = np.flatnonzero(count == 0)
         levels = np.zeros(len(words), np.int64)
-        levels[rare] = (filled.level(mix(words[rare] ^ _CONTEXT)) if rounds == 1
-                        else column_bytes(batch.column(_LEVELS))[0][first[rare]])
+        levels[rare] = counted.level(mix(words[rare] ^ _CONTEXT), _round_of(words[rare], np.zeros(len(rare), bool), words[rare], rounds))
         in_context = np.where(levels > 0, upper[levels - 1], count)
         before = np.roll(which, 1)
         before[at[:-1]] = np.searchsorted(words, _END)
         keys = _bigrams(words[before], tokens)
-        own = _round_of(words[before], count[before] > 0, keys, rounds) == turn
-        level = filled.level(keys)
+        level = counted.level(keys, _round_of(words[before], count[before] > 0, keys, rounds))
         pair = np.where(level > 0, LEVELS[level - 1], 0)
         context = np.maximum(in_context[before], pair).astype(float)
         weight = np.maximum(FALLBACK * context ** FALLBACK_POWER, 1.0)
         p = (pair + weight * known.probability(count, levels)[which]) / (context + weight)
-        total = np.bincount(row_of(at), np.where(own, np.log10(p), 0.0), minlength=batch.num_rows)
-        return with_columns(batch, {"score": pa.array(total + batch.column("score").to_numpy())})
+        return with_columns(batch, {"score": pa.array(np.bincount(row_of(at), np.log10(p), minlength=batch.num_rows))})
     return score
 
 

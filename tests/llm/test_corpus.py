@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from eventlens.llm import byte_bpe, exact_dedup, language, licenses, line_dedup, near_dup, ngram_model, packing, quality, vector_dedup
 from eventlens.llm.components import connected_components
 from eventlens.llm.perfect_hash import PerfectHash
+from eventlens.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, piece string"
 LETTERS = {"en": "the and of ing tion", "de": "der und sch ung keit"}
@@ -180,6 +181,17 @@ def test_language_model_tells_rare_words_apart(spark, round_bytes):
     assert np.median(score[1::2]) - np.median(score[::2]) > 0.8  # 16 times as frequent, or 1.2 in log10
 
 
+def test_scoring_with_a_large_filter_writes_no_texts(spark, docs):
+    scores = []
+    for limits in ({}, {"round_bytes": 3000}):
+        model = ngram_model.train_ngrams(docs, **limits)
+        kept = set(os.listdir(checkpoint_dir(spark)))
+        scores.append([r.score for r in ngram_model.score_texts(docs, model).orderBy("doc_id").collect()])
+        assert set(os.listdir(checkpoint_dir(spark))) == kept
+    assert model.rounds > 2
+    assert np.mean(scores[1]) == pytest.approx(np.mean(scores[0]), rel=0.02)  # a filter errs now and then
+
+
 def test_quality(spark, empty):
     rng = random.Random(2)
     rows = [(k, _text(rng) if k % 3 else " | ".join(_text(rng, words=1) for _ in range(50)), "en", "s", 300, "", "") for k in range(400)]
