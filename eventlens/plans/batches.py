@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import local_day
+from eventlens.llm.storage import materialize
 from eventlens.operators.scan import running_aggregate
 from eventlens.operators.windows import first_window_end, pane_of
 from eventlens.plans import shop
@@ -21,8 +22,18 @@ AT_ONCE = 100
 
 def batched_events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Distinct shop events with ``batch_id``; rows that no batch lists are left out."""
-    first = read_table(spark, data_dir, "shop_event_batches").groupBy("seq").agg(F.min("batch_id").alias("batch_id"))
-    return events(spark, data_dir, "shop_events", columns).join(first, "seq")
+    return _with_batches(events(spark, data_dir, "shop_events", columns), data_dir)
+
+
+def _with_batches(distinct: DataFrame, data_dir: str) -> DataFrame:
+    listed = read_table(distinct.sparkSession, data_dir, "shop_event_batches")
+    return distinct.join(listed.groupBy("seq").agg(F.min("batch_id").alias("batch_id")), "seq")
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """The views that each batch adds to a day and item."""
+    return (rows.where(F.col("behavior") == shop.VIEW).groupBy(local_day("epoch_s").alias("day"), "batch_id", "item_id")
+            .agg(F.count("*").alias("views")))
 
 
 class ItemViewTable:
@@ -41,19 +52,24 @@ class ItemViewTable:
 
     def apply(self, rows: DataFrame) -> None:
         """Add the views of one or more whole batches; ``rows`` are distinct events with their ``batch_id``."""
-        views = (rows.where(F.col("behavior") == shop.VIEW).groupBy(local_day("epoch_s").alias("day"), "batch_id", "item_id")
-                 .agg(F.count("*").alias("views")))
+        self._store(_counted(rows))
+
+    def _store(self, views: DataFrame) -> None:
         (views.select("item_id", "views", "day", "batch_id").repartition("day", "batch_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(f"{self.dir}/views"))
 
     def catch_up(self, rows: DataFrame, at_once: int = AT_ONCE) -> None:
-        """Apply all batches after the last one applied, in rising order, also after a stop."""
+        """Apply all batches after the last one applied, in rising order, also after a stop.
+
+        Their views are counted once, for all of them, before the first is applied.
+        """
         done = self.spark.read.schema("through bigint").parquet(f"{self.dir}/applied").agg(F.max("through")).first()[0]
         waiting = rows if done is None else rows.where(F.col("batch_id") > done)
-        ids = [r.batch_id for r in waiting.select("batch_id").distinct().orderBy("batch_id").collect()]
+        views = materialize(_counted(waiting), "waiting-views")
+        ids = [r.batch_id for r in views.select("batch_id").distinct().orderBy("batch_id").collect()]
         for k in range(0, len(ids), at_once):
             part = ids[k:k + at_once]
-            self.apply(waiting.where(F.col("batch_id").between(part[0], part[-1])))
+            self._store(views.where(F.col("batch_id").between(part[0], part[-1])))
             self.spark.createDataFrame([(part[-1],)], "through bigint").write.mode("append").parquet(f"{self.dir}/applied")
 
     def _stored(self) -> DataFrame:
@@ -75,7 +91,9 @@ class ItemViewTable:
 def item_views_upsert_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Bring the table of daily item views at ``path`` up to date, by default a new one, and return it."""
     table = ItemViewTable(spark, path or scratch_path(spark, "item-views"))
-    table.catch_up(batched_events(spark, data_dir, ["item_id", "behavior", "epoch_s"]))
+    # Only views matter here. Without their text column, replays are dropped by hashing and not by sorting.
+    views = shop.page_views(read_table(spark, data_dir, "shop_events"), ["item_id", "epoch_s"])
+    table.catch_up(_with_batches(views.withColumn("behavior", F.lit(shop.VIEW)), data_dir))
     return table.current()
 
 

@@ -46,6 +46,20 @@ def test_stored_views_survive_stops_and_repeats(spark, tmp_path, feed):
     assert len({row[columns.index("day")] for row in want}) == 2
 
 
+def test_catching_up_reads_the_feed_once(spark, tmp_path, feed):
+    rows = batches.batched_events(spark, str(tmp_path), ["item_id", "behavior", "epoch_s"])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+    table = batches.ItemViewTable(spark, str(tmp_path / "table"))
+    table.catch_up(rows.mapInArrow(counted, rows.schema), at_once=1)
+    assert read.value == 350
+    assert table.current().agg(F.sum("views")).first()[0] == feed["behavior"].to_pylist().count("pv")
+
+
 def test_changes_of_every_batch_are_reported(spark, tmp_path, feed):
     batches.item_views_upsert_job(spark, str(tmp_path), str(tmp_path / "table"))
     known, want = set(), {}
