@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import render_instant
 from eventlens.operators.ranking import ranked_report, top_n
 from eventlens.operators.windows import sliding_counts, with_window_bounds
-from eventlens.sources.tables import read_table, without_replays, write_table
+from eventlens.sources.tables import read_events, without_replays, write_table
 
 HOUR = 3600
 FIVE_MIN = 300
@@ -42,7 +42,7 @@ def rank_windows(counts: DataFrame, key: str, n: int = TOP) -> DataFrame:
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item over 1-hour windows sliding every 5 minutes."""
-    views = page_views(read_table(spark, data_dir, "shop_events"), ["item_id", "epoch_s"])
+    views = page_views(read_events(spark, data_dir, "shop_events"), ["item_id", "epoch_s"])
     return view_counts(views, "item_id")
 
 
@@ -53,7 +53,7 @@ def hot_items_job(spark: SparkSession, data_dir: str, n: int = TOP) -> DataFrame
 
 def hot_categories_top_n(spark: SparkSession, data_dir: str, n: int = TOP) -> DataFrame:
     """Top ``n`` categories per window end; rows without a category are left out."""
-    shop = read_table(spark, data_dir, "shop_events").where(F.col("category_id").isNotNull())
+    shop = read_events(spark, data_dir, "shop_events").where(F.col("category_id").isNotNull())
     views = page_views(shop, ["category_id", "epoch_s"])
     return rank_windows(view_counts(views, "category_id"), "category_id", n)
 
@@ -74,7 +74,7 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_window_bounds(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Bounds of every view window as text in ``zone`` (yyyy-MM-dd HH:mm:ss.S)."""
-    views = page_views(read_table(spark, data_dir, "shop_events"), ["epoch_s"])
+    views = page_views(read_events(spark, data_dir, "shop_events"), ["epoch_s"])
     ends = sliding_counts(views, "epoch_s", [], HOUR, FIVE_MIN)
     bounds = with_window_bounds(ends, HOUR)
     return bounds.select("window_start", "window_end",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import local_day
 from eventlens.operators.windows import tumbling_start
 from eventlens.plans.shop import VIEW, page_views
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_events, read_table
 
 HOUR = 3600
 # Size of the distinct-count sketch as a power of 2. It counts small groups
@@ -44,7 +44,7 @@ def hourly_unique_visitors(views: DataFrame) -> DataFrame:
 
 def page_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per UTC hour, repeats included, replays once."""
-    views = page_views(read_table(spark, data_dir, "shop_events"), ["epoch_s"])
+    views = page_views(read_events(spark, data_dir, "shop_events"), ["epoch_s"])
     return hourly_page_views(views)
 
 
@@ -72,7 +72,7 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str,
 
 def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC+8 day: page views, unique visitors and the most viewed item."""
-    views = (page_views(read_table(spark, data_dir, "shop_events"),
+    views = (page_views(read_events(spark, data_dir, "shop_events"),
                         ["user_id", "item_id", "epoch_s"])
              .withColumn("day", local_day("epoch_s")))
     per_item = views.groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("n"))
@@ -97,7 +97,7 @@ def approx_hot_items_daily(spark: SparkSession, data_dir: str,
     any stated bound, and the threshold ``share`` includes every item at or
     above it and excludes all below.
     """
-    views = (page_views(read_table(spark, data_dir, "shop_events"), ["item_id", "epoch_s"])
+    views = (page_views(read_events(spark, data_dir, "shop_events"), ["item_id", "epoch_s"])
              .withColumn("day", local_day("epoch_s")))
     per_item = views.groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("est_views"))
     totals = per_item.groupBy("day").agg(F.sum("est_views").alias("_n"))

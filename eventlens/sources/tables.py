@@ -62,6 +62,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Rows that one task keeps in memory at a time to find those that belong together.
+TASK_ROWS = 1 << 20
+
 EVENT_TABLES = ("shop_events", "ad_clicks", "login_events", "order_events",
                 "pay_receipts", "market_events")
 
@@ -80,6 +83,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Bring rows with equal ``keys`` together, in tasks of about ``TASK_ROWS`` of all ``rows``.
+
+    A larger table thus gets more tasks, not larger ones. What groups or joins by ``keys``
+    afterwards needs no further shuffle, nor tables of all rows of a file split before it.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(tasks, *keys)
+
+
+def read_events(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an event table with the rows that share a ``seq`` in one task (see ``deal``)."""
+    df = read_table(spark, data_dir, name)
+    return deal(df, df.count(), "seq")
+
+
 def without_replays(df: DataFrame) -> DataFrame:
     """Keep one row per arrival offset ``seq``.
 
@@ -93,7 +114,7 @@ def without_replays(df: DataFrame) -> DataFrame:
 def events(spark: SparkSession, data_dir: str, name: str,
            columns: list[str] | None = None) -> DataFrame:
     """Read an event table, keep ``columns`` (plus ``seq``) and drop replays."""
-    df = read_table(spark, data_dir, name)
+    df = read_events(spark, data_dir, name)
     if columns is not None:
         cols = list(dict.fromkeys([*columns, "seq"]))
         df = df.select(*cols)
