@@ -37,3 +37,7 @@ def _larger_tables_get_more_tasks(job, key, spark, folder, monkeypatch, capsys):
 
 def test_hot_items(spark, folder, monkeypatch, capsys):
     _larger_tables_get_more_tasks(shop.hot_items_job, "seq", spark, folder, monkeypatch, capsys)
+
+
+def test_hot_items_report(spark, folder, monkeypatch, capsys):
+    _larger_tables_get_more_tasks(shop.hot_items_report, "seq", spark, folder, monkeypatch, capsys)
