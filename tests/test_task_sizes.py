@@ -41,3 +41,7 @@ def test_hot_items(spark, folder, monkeypatch, capsys):
 
 def test_hot_items_report(spark, folder, monkeypatch, capsys):
     _larger_tables_get_more_tasks(shop.hot_items_report, "seq", spark, folder, monkeypatch, capsys)
+
+
+def test_item_view_counts(spark, folder, monkeypatch, capsys):
+    _larger_tables_get_more_tasks(shop.item_view_counts, "seq", spark, folder, monkeypatch, capsys)
