@@ -14,7 +14,7 @@ from eventlens.operators.scan import running_aggregate
 from eventlens.operators.windows import first_window_end, pane_of
 from eventlens.plans import shop
 from eventlens.session import scratch_path
-from eventlens.sources.tables import events, read_table
+from eventlens.sources.tables import events, read_events
 
 # Batches that are caught up with at once. The table is the same for any number.
 AT_ONCE = 100
@@ -26,7 +26,7 @@ def batched_events(spark: SparkSession, data_dir: str, columns: list[str]) -> Da
 
 
 def _with_batches(distinct: DataFrame, data_dir: str) -> DataFrame:
-    listed = read_table(distinct.sparkSession, data_dir, "shop_event_batches")
+    listed = read_events(distinct.sparkSession, data_dir, "shop_event_batches")
     return distinct.join(listed.groupBy("seq").agg(F.min("batch_id").alias("batch_id")), "seq")
 
 
@@ -92,7 +92,7 @@ def item_views_upsert_job(spark: SparkSession, data_dir: str, path: str | None =
     """Bring the table of daily item views at ``path`` up to date, by default a new one, and return it."""
     table = ItemViewTable(spark, path or scratch_path(spark, "item-views"))
     # Only views matter here. Without their text column, replays are dropped by hashing and not by sorting.
-    views = shop.page_views(read_table(spark, data_dir, "shop_events"), ["item_id", "epoch_s"])
+    views = shop.page_views(read_events(spark, data_dir, "shop_events"), ["item_id", "epoch_s"])
     table.catch_up(_with_batches(views.withColumn("behavior", F.lit(shop.VIEW)), data_dir))
     return table.current()
 

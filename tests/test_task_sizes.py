@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
-from eventlens.plans import shop
+from eventlens.plans import batches, shop
 from eventlens.sources import tables
 
 
@@ -45,3 +45,7 @@ def test_hot_items_report(spark, folder, monkeypatch, capsys):
 
 def test_item_view_counts(spark, folder, monkeypatch, capsys):
     _larger_tables_get_more_tasks(shop.item_view_counts, "seq", spark, folder, monkeypatch, capsys)
+
+
+def test_hot_items_by_batch(spark, folder, monkeypatch, capsys):
+    _larger_tables_get_more_tasks(batches.hot_items_by_batch, "seq", spark, folder, monkeypatch, capsys)
