@@ -1,61 +1,65 @@
 """Site traffic by visit: a user's events between pauses.
 
-A visit may last any time and one user may have a large share of all events. So
-events are first split at pauses within each hour. These parts, a few for each user and hour, are then
-put together across hours where no pause lies between them.
+A visit may last any time and one user may have a large share of all events. So time is cut
+into spells that are too short to hold a pause. The first and last event of a user's spell tell
+whether it goes on with the visit before it, and spells are few however many events a user has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import time_chunk
-from eventlens.sources.tables import events
+from eventlens.operators.windows import pane_of
+from eventlens.sources.tables import deal, read_table
 
 PAUSE_S = 1800
-_PART = ["user_id", "_hour", "_part"]
 
 
-def _parted(shop_events: DataFrame, pause: int, chunk_s: int) -> DataFrame:
-    """Events with the part of their user's hour that they belong to."""
-    in_hour = Window.partitionBy("user_id", "_hour").orderBy("epoch_s", "seq")
-    return (shop_events.withColumn("_hour", time_chunk("epoch_s", chunk_s))
-            .withColumn("_paused", F.col("epoch_s") - F.lag("epoch_s").over(in_hour) > pause)
-            .withColumn("_part", F.count_if("_paused").over(in_hour)))
+def _spell(pause: int) -> Column:
+    """Start of the event's spell, in which no two events are more than ``pause`` s apart."""
+    return pane_of(F.col("epoch_s"), pause + 1)
 
 
-def _joined(parted: DataFrame, pause: int) -> DataFrame:
-    """Every part with its last second, ``until``, and the first second of its ``visit``."""
-    by_user = Window.partitionBy("user_id").orderBy("_hour", "_part")
-    parts = parted.groupBy(_PART).agg(F.min("epoch_s").alias("start"), F.max("epoch_s").alias("until"))
+def _spells(shop_events: DataFrame, rows: int, pause: int) -> DataFrame:
+    """Every user's spells with their last second, ``until``, and the first second of their ``visit``."""
+    by_user = Window.partitionBy("user_id").orderBy("spell")
+    spells = shop_events.groupBy("user_id", _spell(pause).alias("spell")).agg(F.min("epoch_s").alias("start"), F.max("epoch_s").alias("until"))
+    spells = deal(spells, rows, "user_id")
     begins = F.coalesce(F.col("start") - F.lag("until").over(by_user) > pause, F.lit(True))
-    return parts.withColumn("_begin", F.when(begins, F.col("start"))).select(*_PART, "until", F.max("_begin").over(by_user).alias("visit"))
+    return (spells.withColumn("_begin", F.when(begins, F.col("start")))
+            .select("user_id", "spell", "until", F.max("_begin").over(by_user).alias("visit")))
 
 
-def visit_times(shop_events: DataFrame, pause: int = PAUSE_S, chunk_s: int = 3600) -> DataFrame:
-    """The first and last second of every visit: ``user_id``, ``start``, ``end``."""
-    parts = _joined(_parted(shop_events, pause, chunk_s), pause)
-    return parts.groupBy("user_id", F.col("visit").alias("start")).agg(F.max("until").alias("end"))
+def visit_times(shop_events: DataFrame, pause: int = PAUSE_S) -> DataFrame:
+    """The first and last second of every visit: ``user_id``, ``start``, ``end``. Repeated rows do not matter."""
+    spells = _spells(shop_events, shop_events.count(), pause)
+    return spells.groupBy("user_id", F.col("visit").alias("start")).agg(F.max("until").alias("end"))
 
 
-def visits(shop_events: DataFrame, pause: int = PAUSE_S, chunk_s: int = 3600) -> DataFrame:
-    """One row per visit of distinct events; a new one starts after more than ``pause`` s without any event."""
-    parted = _parted(shop_events, pause, chunk_s)
+def visits(shop_events: DataFrame, pause: int = PAUSE_S) -> DataFrame:
+    """One row per visit; a new one starts after more than ``pause`` s without any event. Rows that share ``seq`` count once."""
+    n = shop_events.count()
+    rows = shop_events.select(
+        "user_id", _spell(pause).alias("spell"), "item_id", "epoch_s", "seq",
+        F.when(F.col("behavior") == "pv", 1).when(F.col("behavior") == "buy", 2).otherwise(0).cast("byte").alias("kind"))
+    # Copies of an event have its user and time, so they are found where events meet their spell.
+    distinct = deal(rows, n, "user_id", "spell").dropDuplicates(["user_id", "spell", "seq"])
+    placed = distinct.join(_spells(shop_events, n, pause).drop("until"), ["user_id", "spell"])
     # Items are counted as groups of their own, so a visit to very many of them is spread over tasks.
-    items = (parted.join(_joined(parted, pause), _PART).groupBy("user_id", "visit", "item_id")
-             .agg(F.min(F.struct("epoch_s", "seq", "item_id")).alias("first"), F.max("epoch_s").alias("end"), F.count("*").alias("events"),
-                  F.count_if(F.col("behavior") == "pv").alias("views"), F.count_if(F.col("behavior") == "buy").alias("purchases")))
+    items = placed.groupBy("user_id", "visit", "item_id").agg(
+        F.min(F.when(F.col("epoch_s") == F.col("visit"), F.col("seq"))).alias("first"), F.max("epoch_s").alias("end"),
+        F.count("*").alias("events"), F.count_if(F.col("kind") == 1).alias("views"), F.count_if(F.col("kind") == 2).alias("purchases"))
     whole = items.groupBy("user_id", "visit").agg(
-        F.max("end").alias("end"), F.min("first").alias("first"), F.sum("events").alias("events"), F.sum("views").alias("views"),
-        F.count("item_id").alias("items"), F.sum("purchases").alias("purchases"))
+        F.max("end").alias("end"), F.min_by("item_id", "first").alias("entry_item_id"), F.sum("events").alias("events"),
+        F.sum("views").alias("views"), F.count("item_id").alias("items"), F.sum("purchases").alias("purchases"))
     return whole.select("user_id", F.timestamp_seconds("visit").alias("start_ts"), F.timestamp_seconds("end").alias("end_ts"),
-                        F.col("first.item_id").alias("entry_item_id"), "events", "views", "items", "purchases")
+                        "entry_item_id", "events", "views", "items", "purchases")
 
 
 def visit_session_job(spark: SparkSession, data_dir: str, pause: int = PAUSE_S) -> DataFrame:
     """Every visit of every user: its times, entry item, events, views, items and purchases."""
-    return visits(events(spark, data_dir, "shop_events", ["user_id", "item_id", "behavior", "epoch_s"]), pause)
+    return visits(read_table(spark, data_dir, "shop_events"), pause)
 
 
 VISITS_SQL = """

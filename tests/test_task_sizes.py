@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
-from eventlens.plans import batches, shop
+from eventlens.plans import batches, shop, visits
 from eventlens.sources import tables
 
 
@@ -35,6 +35,15 @@ def _larger_tables_get_more_tasks(job, key, spark, folder, monkeypatch, capsys):
     assert spark_rows(found) == want
 
 
+def test_visits(spark, folder, monkeypatch, capsys):
+    _larger_tables_get_more_tasks(visits.visit_session_job, "user_id", spark, folder, monkeypatch, capsys)
+
+
+def test_visits_shuffle_whole_events_once(spark, folder, capsys):
+    visits.visit_session_job(spark, folder).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 6
+
+
 def test_hot_items(spark, folder, monkeypatch, capsys):
     _larger_tables_get_more_tasks(shop.hot_items_job, "seq", spark, folder, monkeypatch, capsys)
 
