@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import BUSINESS_ZONE, DAY_S, local_day, local_day_index, zone_offset_seconds
 from eventlens.plans.shop import VIEW
 from eventlens.plans.visits import PAUSE_S, visit_times
-from eventlens.sources.tables import events
+from eventlens.sources.tables import events, read_table
 
 
 def daily_peaks(times: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -36,7 +36,7 @@ def daily_peaks(times: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
 
 def peak_visitors_job(spark: SparkSession, data_dir: str, pause: int = PAUSE_S) -> DataFrame:
     """The greatest number of visitors on the site at the same time, per business day."""
-    return daily_peaks(visit_times(events(spark, data_dir, "shop_events", ["user_id", "epoch_s"]), pause))
+    return daily_peaks(visit_times(read_table(spark, data_dir, "shop_events"), pause))
 
 
 def retention(views: DataFrame) -> DataFrame:

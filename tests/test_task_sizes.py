@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
-from eventlens.plans import batches, shop, visits
+from eventlens.plans import batches, shop, visitors, visits
 from eventlens.sources import tables
 
 
@@ -44,6 +44,10 @@ def test_visits_shuffle_whole_events_once(spark, folder, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 6
 
 
+def test_peak_visitors(spark, folder, monkeypatch, capsys):
+    _larger_tables_get_more_tasks(visitors.peak_visitors_job, "user_id", spark, folder, monkeypatch, capsys)
+
+
 def test_hot_items(spark, folder, monkeypatch, capsys):
     _larger_tables_get_more_tasks(shop.hot_items_job, "seq", spark, folder, monkeypatch, capsys)
 
