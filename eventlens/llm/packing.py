@@ -27,6 +27,8 @@ from eventlens.llm.storage import materialize
 from eventlens.llm.text import map_text
 
 _CACHED_WORDS = 400_000
+# Text encoded in one step. What encoding needs besides the ids grows with it.
+_STEP_BYTES = 1 << 20
 _PUNCTUATION = string.punctuation.encode()
 SEARCH_STEPS = 2000
 
@@ -151,10 +153,12 @@ class WordTokenizer:
     """Encodes texts word by word with a tokenizer that drops white space and case.
 
     For such a tokenizer a text's ids are those of its words one after another,
-    so each frequent word is encoded once for each worker.
+    so each frequent word is encoded once for each worker. The last ``cached_words``
+    different words are remembered, and as many before them.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cached_words: int = _CACHED_WORDS) -> None:
+        self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
@@ -166,7 +170,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.cache) > _CACHED_WORDS:
+        if len(self.cache) > self.cached_words:
             self.older, self.cache = self.cache, {}
         split = [text.encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ") for text in texts]
         coded = [list(map(self.cache.get, words)) for words in split]
@@ -221,9 +225,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str, cached_words: int) -> WordTokenizer:
     """A worker's tokenizer, kept from task to task with the words it has seen."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, cached_words)
 
 
 def default_tokenizer() -> str:
@@ -231,20 +235,21 @@ def default_tokenizer() -> str:
 
 
 def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", capacity: int = 2048,
-                 end_id: int = 0, tokenizer_path: str | None = None) -> DataFrame:
+                 end_id: int = 0, tokenizer_path: str | None = None, cached_words: int = _CACHED_WORDS) -> DataFrame:
     """The token ids of every text, cut only where a text is longer than a sequence.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it), ``length``
     and ``ids`` (four little-endian bytes an id). Each text ends with ``end_id``;
     a null or empty text is that id alone. All pieces of a text but the last have
-    ``capacity`` tokens. Other columns are ignored, repeated rows kept.
+    ``capacity`` tokens. Other columns are ignored, repeated rows kept. Each worker
+    remembers the ids of up to twice ``cached_words`` words; fewer take less memory and more time.
     """
     with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end, size = end_id.to_bytes(4, "little"), 4 * capacity
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value, cached_words)
         row, start, ids = [], [], []
         for i, coded in enumerate(tokenizer.encode([value or "" for value in batch.column(1).to_pylist()])):
             whole = coded + end
@@ -258,4 +263,4 @@ def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ca
              pa.array(np.array([len(x) // 4 for x in ids], np.int64)), pa.array(ids, pa.binary())],
             names=["doc_id", "piece", "start", "length", "ids"])
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return map_text(rows, "text", encode, "doc_id long, piece int, start long, length long, ids binary")
+    return map_text(rows, "text", encode, "doc_id long, piece int, start long, length long, ids binary", _STEP_BYTES)

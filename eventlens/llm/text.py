@@ -128,25 +128,27 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return total[keep], np.searchsorted(row[keep], np.arange(n + 1))
 
 
-def steps(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``STEP_BYTES`` of text or one row."""
+def steps(batches: Iterator[pa.RecordBatch], text: str, size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, rows = column_bytes(batch.column(text))
         i = 0
         while i < batch.num_rows:
-            j = max(i + 1, int(np.searchsorted(rows, rows[i] + STEP_BYTES, "right")) - 1)
+            j = max(i + 1, int(np.searchsorted(rows, rows[i] + size, "right")) - 1)
             yield batch.slice(i, j - i)
             i = j
 
 
 def map_text(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.RecordBatch],
-             schema: str) -> DataFrame:
-    """Apply ``function`` to bounded pieces of Arrow batches of ``df``."""
+             schema: str, size: int = STEP_BYTES) -> DataFrame:
+    """Apply ``function`` to pieces of Arrow batches of ``df`` with about ``size`` bytes of text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in steps(batches, text):
+        for part in steps(batches, text, size):
             yield function(part)
+        # The worker waits for its next task and should not hold this one's memory until then.
+        pa.default_memory_pool().release_unused()
     return df.mapInArrow(run, schema)
 
 

@@ -335,3 +335,13 @@ def test_licenses_are_told_apart_by_a_word(notice, license):
     scanner = licenses.Scanner(licenses.TEMPLATES, licenses.THRESHOLD)
     for text in (notice, f"Copyright 2020 by the authors. {notice} All else follows here."):
         assert [m.license for m in scanner.scan(text)] == ([license] if license else [])
+
+
+def test_a_tokenizer_forgets_words_it_has_not_seen_lately():
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    small, large = packing.WordTokenizer(definition, cached_words=10), packing.WordTokenizer(definition)
+    for k in range(60):
+        text = f"word{k} again, and word{k % 7}"
+        assert small.encode([text]) == large.encode([text])
+    assert len(small.cache) + len(small.older) <= 40 < len(large.cache)
