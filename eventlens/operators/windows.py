@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.sources.tables import deal
+
 # Up to this many windows per pane the explode method is used.
 EXPAND_LIMIT = 64
 # Slides per chunk of a key's timeline in the running count.
@@ -66,17 +68,21 @@ def window_end_ranges(df: DataFrame, time_col: str, size: int, slide: int,
 
 def count_over_ranges(df: DataFrame, keys: list[str], size: int, slide: int,
                       weight: str | None = None,
-                      out: str = "cnt") -> DataFrame:
+                      out: str = "cnt", rows: int = 0) -> DataFrame:
     """Sum weights per key and window end from rows carrying end ranges.
 
     Input rows have ``_first_end``/``_last_end`` (see ``window_end_ranges``).
     Returns ``keys + [window_end, out]`` with ``window_end`` an integer time,
     one row per key and window end whose sum is positive.
+
+    ``rows`` is the most rows that ``df`` can have, given when it has many keys. Panes that are exploded
+    are then first dealt by key, so that a task holds about ``TASK_ROWS`` windows however many there are.
     """
     w = F.col(weight) if weight else F.lit(1).cast("long")
     ranges = (df.groupBy(*keys, "_first_end", "_last_end")
                 .agg(F.sum(w).alias("_n")))
     if size // slide <= EXPAND_LIMIT:
+        ranges = deal(ranges, rows * (size // slide), *keys)
         spread = ranges.select(
             *keys, F.explode(F.sequence("_first_end", "_last_end",
                                         F.lit(slide).cast("long"))).alias("window_end"),
@@ -125,10 +131,10 @@ def _running_delta_counts(ranges: DataFrame, keys: list[str], slide: int,
 
 def sliding_counts(df: DataFrame, time_col: str, keys: list[str], size: int,
                    slide: int, out: str = "cnt",
-                   open_after: Column | None = None) -> DataFrame:
-    """Count rows per key and sliding window end (integer times)."""
+                   open_after: Column | None = None, rows: int = 0) -> DataFrame:
+    """Count rows per key and sliding window end (integer times); ``rows`` as in ``count_over_ranges``."""
     ranged = window_end_ranges(df, time_col, size, slide, open_after)
-    return count_over_ranges(ranged, keys, size, slide, out=out)
+    return count_over_ranges(ranged, keys, size, slide, out=out, rows=rows)
 
 
 def with_window_bounds(df: DataFrame, size: int, millis: bool = False,

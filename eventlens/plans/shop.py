@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import render_instant
 from eventlens.operators.ranking import ranked_report, top_n
 from eventlens.operators.windows import sliding_counts, with_window_bounds
-from eventlens.sources.tables import read_events, without_replays, write_table
+from eventlens.sources.tables import deal, read_events, read_table, without_replays, write_table
 
 HOUR = 3600
 FIVE_MIN = 300
@@ -28,12 +28,21 @@ def page_views(shop: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def view_counts(views: DataFrame, key: str, size: int = HOUR, slide: int = FIVE_MIN,
-                open_after: Column | None = None) -> DataFrame:
-    """Views per ``key`` and sliding window: window_start, window_end, key, cnt."""
-    counts = sliding_counts(views, "epoch_s", [key], size, slide, open_after=open_after)
+                open_after: Column | None = None, rows: int = 0) -> DataFrame:
+    """Views per ``key`` and sliding window: window_start, window_end, key, cnt.
+
+    ``rows`` is the most views there can be, if known; larger feeds then get more tasks.
+    """
+    counts = sliding_counts(views, "epoch_s", [key], size, slide, open_after=open_after, rows=rows)
     return with_window_bounds(counts, size).select("window_start", "window_end", key, "cnt")
 
 
+def event_view_counts(events: DataFrame, key: str) -> DataFrame:
+    """``view_counts`` of shop events that may hold replays, in tasks of bounded size."""
+    rows = events.count()
+    return view_counts(page_views(deal(events, rows, "seq"), [key, "epoch_s"]), key, rows=rows)
+
+
 def rank_windows(counts: DataFrame, key: str, n: int = TOP) -> DataFrame:
     """The ``n`` most viewed keys per window end, ties to the lower key."""
     ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
@@ -42,8 +51,7 @@ def rank_windows(counts: DataFrame, key: str, n: int = TOP) -> DataFrame:
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item over 1-hour windows sliding every 5 minutes."""
-    views = page_views(read_events(spark, data_dir, "shop_events"), ["item_id", "epoch_s"])
-    return view_counts(views, "item_id")
+    return event_view_counts(read_table(spark, data_dir, "shop_events"), "item_id")
 
 
 def hot_items_job(spark: SparkSession, data_dir: str, n: int = TOP) -> DataFrame:
@@ -53,9 +61,8 @@ def hot_items_job(spark: SparkSession, data_dir: str, n: int = TOP) -> DataFrame
 
 def hot_categories_top_n(spark: SparkSession, data_dir: str, n: int = TOP) -> DataFrame:
     """Top ``n`` categories per window end; rows without a category are left out."""
-    shop = read_events(spark, data_dir, "shop_events").where(F.col("category_id").isNotNull())
-    views = page_views(shop, ["category_id", "epoch_s"])
-    return rank_windows(view_counts(views, "category_id"), "category_id", n)
+    shop = read_table(spark, data_dir, "shop_events").where(F.col("category_id").isNotNull())
+    return rank_windows(event_view_counts(shop, "category_id"), "category_id", n)
 
 
 def render_hot_items(ranked: DataFrame) -> DataFrame:

@@ -26,12 +26,12 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
-def _larger_tables_get_more_tasks(job, key, spark, folder, monkeypatch, capsys):
+def _larger_tables_get_more_tasks(job, key, spark, folder, monkeypatch, capsys, tasks=32):
     want = spark_rows(job(spark, folder))
     monkeypatch.setattr(tables, "TASK_ROWS", 100)
     found = job(spark, folder)
     found.explain()
-    assert re.search(rf"hashpartitioning\({key}#\d+L, 32\)", capsys.readouterr().out)
+    assert re.search(rf"hashpartitioning\({key}#\d+L, {tasks}\)", capsys.readouterr().out)
     assert spark_rows(found) == want
 
 
@@ -62,3 +62,9 @@ def test_item_view_counts(spark, folder, monkeypatch, capsys):
 
 def test_hot_items_by_batch(spark, folder, monkeypatch, capsys):
     _larger_tables_get_more_tasks(batches.hot_items_by_batch, "seq", spark, folder, monkeypatch, capsys)
+
+
+@pytest.mark.parametrize("job", [shop.hot_items_report])
+def test_windows_of_items(job, spark, folder, monkeypatch, capsys):
+    """Each of the 3,200 events may count in twelve windows."""
+    _larger_tables_get_more_tasks(job, "item_id", spark, folder, monkeypatch, capsys, tasks=384)
