@@ -14,7 +14,7 @@ from eventlens.operators.scan import running_aggregate
 from eventlens.operators.windows import first_window_end, pane_of
 from eventlens.plans import shop
 from eventlens.session import scratch_path
-from eventlens.sources.tables import events, read_events
+from eventlens.sources.tables import events, read_events, read_table
 
 # Batches that are caught up with at once. The table is the same for any number.
 AT_ONCE = 100
@@ -108,7 +108,8 @@ def hot_items_by_batch(spark: SparkSession, data_dir: str, top: int = shop.TOP)
     clock = running_aggregate(batches, [], ["batch_id"], F.col("high"), "before", how="max", inclusive=False,
                               chunk=F.shiftright("batch_id", 20))
     views = rows.where(F.col("behavior") == shop.VIEW).join(clock.select("batch_id", "before"), "batch_id").drop("batch_id")
-    ranked = shop.rank_windows(shop.view_counts(views, "item_id", open_after=F.col("before")), "item_id", top)
+    counts = shop.view_counts(views, "item_id", open_after=F.col("before"), rows=read_table(spark, data_dir, "shop_events").count())
+    ranked = shop.rank_windows(counts, "item_id", top)
     first, last = first_window_end(F.coalesce("before", "low"), shop.FIVE_MIN), pane_of(F.col("high"), shop.FIVE_MIN)
     ends = F.when(first <= last, F.sequence(first, last, F.lit(shop.FIVE_MIN).cast("long")))
     closed = clock.select("batch_id", F.explode(ends).alias("end")).select("batch_id", F.timestamp_seconds("end").alias("window_end"))

@@ -64,7 +64,8 @@ def _views_clocked(spark: SparkSession, data_dir: str, columns: list[str]) -> Da
 
 def stream_item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     views = _views_clocked(spark, data_dir, ["item_id"])
-    return S.view_counts(views, "item_id", open_after=F.col("stream_time"))
+    rows = read_table(spark, data_dir, "shop_events").count()
+    return S.view_counts(views, "item_id", open_after=F.col("stream_time"), rows=rows)
 
 
 def stream_hot_items_job(spark: SparkSession, data_dir: str, n: int = S.TOP) -> DataFrame:

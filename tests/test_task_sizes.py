@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
-from eventlens.plans import batches, shop, visitors, visits
+from eventlens.plans import batches, replays, shop, visitors, visits
 from eventlens.sources import tables
 
 
@@ -64,7 +64,7 @@ def test_hot_items_by_batch(spark, folder, monkeypatch, capsys):
     _larger_tables_get_more_tasks(batches.hot_items_by_batch, "seq", spark, folder, monkeypatch, capsys)
 
 
-@pytest.mark.parametrize("job", [shop.hot_items_report])
+@pytest.mark.parametrize("job", [shop.item_view_counts, shop.hot_items_report, batches.hot_items_by_batch, replays.stream_item_view_counts])
 def test_windows_of_items(job, spark, folder, monkeypatch, capsys):
     """Each of the 3,200 events may count in twelve windows."""
     _larger_tables_get_more_tasks(job, "item_id", spark, folder, monkeypatch, capsys, tasks=384)
