login_takeover_job: shuffle the logins of ordinary accounts once

Symptom: login_takeover_job shuffled nine times as much as it read, and most of that came from the small table of logins.
Evidence: Users log in a few times a day, so cutting each timeline into hours gave about as many summary rows as logins, and the joins with these summaries ran the steps below them again (49 exchanges in the plan). Purchases were also read twice.
Fix: Only accounts with more than 262,144 logins are cut into hours; all others fit in a task and take plain windows after one shuffle. Purchases are counted within spans of an hour, which needs no totals of earlier hours.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1985 -> 832 s, shuffle 6.39 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.63 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 285 -> 201 MB; at 6 GB of input CPU 7402 -> 3024 s, shuffle 38.94 -> 11.62 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.76 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 1849 -> 960 s, shuffle 6.00 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.62 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 201 MB.

@@ -14,9 +14,11 @@ with a small per-chunk summary:
   ``k`` rows form a tail (``k`` rows per chunk); a row near the start of a
   chunk reads its predecessors from the tails of the chunks before it.
 
-Both summaries have one row per key and chunk, so they are small next to
-the data and adaptive execution broadcasts them when their measured size
-allows. With ``chunk=None`` the operators fall back to a plain window.
+Both summaries have one row per key and chunk. They are small next to the data
+where a key has many rows in a chunk, and adaptive execution broadcasts them
+when their measured size allows. With ``chunk=None`` the operators use a plain
+window, which costs a single shuffle. ``split_by_size`` tells the keys that fit
+in one task from those that need chunks.
 """
 
 from __future__ import annotations
@@ -25,6 +27,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
+# Most rows of one key that a task takes whole; a quarter of what a task holds.
+KEY_ROWS = 1 << 18
+
+
+def split_by_size(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the keys that have at most ``KEY_ROWS`` rows, and rows of all larger keys.
+
+    A larger key comes at most once in ``KEY_ROWS`` rows, so the list of them stays small.
+    When there is none, adaptive execution leaves out what is done with the second part.
+    """
+    larger = F.broadcast(df.groupBy(key).count().where(F.col("count") > KEY_ROWS).select(key))
+    return df.join(larger, key, "left_anti"), df.join(larger, key, "left_semi")
 
 
 def _combine(how: str, offset: Column, local: Column) -> Column:

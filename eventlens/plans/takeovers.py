@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import running_aggregate, time_chunk, with_previous
+from eventlens.operators.scan import running_aggregate, split_by_size, time_chunk, with_previous
 from eventlens.plans.logins import SEQUENCE_WITHIN_S, flag_failures
 from eventlens.sources.tables import events
 
@@ -16,10 +16,15 @@ AFTER_S = 3600
 def guessed_logins(logins: DataFrame, within: int = SEQUENCE_WITHIN_S) -> DataFrame:
     """Successes that end a run of failures with three in less than ``within`` s.
 
-    Takes distinct login events. Every event belongs to the last one before it that is no failure;
-    this one is carried over chunks of a user's timeline, so a run of any length is one group that is summed up in parts.
+    Takes distinct login events. Only accounts with very many logins are cut into chunks of time.
     """
-    order, chunk = ["epoch_s", "seq"], time_chunk("epoch_s")
+    few, many = split_by_size(logins, "user_id")
+    return _ended_runs(few, within).unionByName(_ended_runs(many, within, time_chunk("epoch_s")))
+
+
+def _ended_runs(logins: DataFrame, within: int, chunk: Column | None = None) -> DataFrame:
+    """Every event belongs to the last one before it that is no failure, so a run of any length is one group."""
+    order = ["epoch_s", "seq"]
     flagged = with_previous(flag_failures(logins), ["user_id"], order, ["is_fail", "epoch_s"], 2, chunk=chunk)
     quick = F.col("is_fail") & F.col("prev1_is_fail") & F.col("prev2_is_fail") & (F.col("epoch_s") - F.col("prev2_epoch_s") < within)
     runs = running_aggregate(flagged.withColumn("_quick", F.coalesce(quick, F.lit(False))), ["user_id"], order,
@@ -33,17 +38,19 @@ def guessed_logins(logins: DataFrame, within: int = SEQUENCE_WITHIN_S) -> DataFr
 
 
 def purchases_after(logins: DataFrame, purchases: DataFrame, within: int = AFTER_S) -> DataFrame:
-    """Per login ``seq``, the user's purchases from that second on and before ``within`` s have passed.
+    """Add ``purchases``: how many the user made from the login's second on and before ``within`` s had passed.
 
-    This is how many purchases a user has made by the end of the time less those by its start, so no login
-    is joined with purchases.
+    Time is cut into spans of ``within`` s, so these purchases lie in two spans: in the login's own, all less those
+    made before it, and in the next, those made by the end. No login is joined with purchases, and a user with very many
+    is spread over spans.
     """
-    ends = logins.select("user_id", "seq", F.explode(F.array(F.struct(F.col("epoch_s"), F.lit(-1).alias("sign")),
-                                                             F.struct((F.col("epoch_s") + within).alias("epoch_s"), F.lit(1).alias("sign")))).alias("end"))
-    timeline = ends.select("user_id", "end.epoch_s", F.lit(0).alias("_step"), "seq", "end.sign").unionByName(
-        purchases.select("user_id", "epoch_s", F.lit(1).alias("_step"), "seq"), allowMissingColumns=True)
-    counted = running_aggregate(timeline, ["user_id"], ["epoch_s", "_step", "seq"], F.col("_step").cast("long"), "_made", chunk=time_chunk("epoch_s"))
-    return counted.where("_step = 0").groupBy("seq").agg(F.sum(F.col("sign") * F.col("_made")).alias("purchases"))
+    span, start, end = time_chunk("epoch_s", within), F.col("epoch_s"), F.col("epoch_s") + within
+    points = F.array(*[F.struct(s.alias("span"), at.alias("at"), F.lit(sign).alias("sign"), F.lit(0).alias("bought"))
+                       for s, at, sign in [(span, start, -1), (span, (span + 1) * within, 1), (span + 1, end, 1)]])
+    timeline = logins.select("*", F.inline(points)).unionByName(
+        purchases.select("user_id", "seq", span.alias("span"), start.alias("at"), F.lit(1).alias("bought")), allowMissingColumns=True)
+    counted = running_aggregate(timeline, ["user_id", "span"], ["at", "bought", "seq"], F.col("bought").cast("long"), "made")
+    return counted.where("bought = 0").groupBy(*logins.columns).agg(F.sum(F.col("sign") * F.col("made")).alias("purchases"))
 
 
 def login_takeover_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +61,7 @@ def login_takeover_job(spark: SparkSession, data_dir: str) -> DataFrame:
     first = (logins.where((F.col("event_type") == SUCCESS) & F.col("ip").isNotNull())
              .groupBy("user_id", "ip").agg(F.min(F.struct("epoch_s", "seq")).alias("first")))
     known = F.coalesce(F.col("first") < F.struct("epoch_s", "seq"), F.lit(False))
-    return found.join(first, ["user_id", "ip"], "left").join(purchases_after(found, bought), "seq").select(
+    return purchases_after(found, bought).join(first, ["user_id", "ip"], "left").select(
         F.col("seq").alias("success_seq"), "user_id", F.timestamp_seconds("epoch_s").alias("success_ts"), "ip", "failures", "wait_s",
         known.alias("known_ip"), "purchases")
 

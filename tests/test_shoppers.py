@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from compare import spark_rows
+from eventlens.operators import scan
 from eventlens.plans import attribution, conversion, installs, takeovers, visitors, visits
 
 NOON = 1_764_000_000 // 86_400 * 86_400 + 43_200
@@ -88,11 +90,28 @@ def test_guessing_ends_in_a_success(spark):
     assert _guessed(spark, [("fail", -3), ("fail", -2), *slow, ("success", 15_001), ("success", 15_002)]) == [(8, 8, 1)]
 
 
-def test_purchases_count_for_an_hour(spark):
-    logins = spark.createDataFrame([(1, 7, NOON), (2, 8, NOON)], "user_id long, seq long, epoch_s long")
-    bought = [(1, NOON + t, k) for k, t in enumerate([-1, 0, 0, 3599, 3600])]
+def test_accounts_with_many_logins_give_the_same_takeovers(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.01"
+    _, want = spark_rows(takeovers.login_takeover_job(spark, folder))
+    monkeypatch.setattr(scan, "KEY_ROWS", 20)
+    assert want and spark_rows(takeovers.login_takeover_job(spark, folder))[1] == want
+
+
+def test_takeovers_shuffle_logins_of_ordinary_accounts_once(spark, data_root, capsys):
+    """Besides replays, logins by user, known addresses and the few takeovers."""
+    found = takeovers.login_takeover_job(spark, f"{data_root}/sf0.001")
+    found.collect()
+    found.explain()
+    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in final and final.count("Exchange hashpartitioning") <= 8
+
+
+@pytest.mark.parametrize("time", [NOON, NOON + 1, NOON + 1800, NOON + 3599, -1800])
+def test_purchases_count_for_an_hour(spark, time):
+    logins = spark.createDataFrame([(1, 7, time), (2, 8, time), (1, 9, time)], "user_id long, seq long, epoch_s long")
+    bought = [(1, time + t, k) for k, t in enumerate([-1, 0, 0, 3599, 3600])]
     purchases = spark.createDataFrame(bought, "user_id long, epoch_s long, seq long")
-    assert {r.seq: r.purchases for r in takeovers.purchases_after(logins, purchases).collect()} == {7: 3, 8: 0}
+    assert {r.seq: r.purchases for r in takeovers.purchases_after(logins, purchases).collect()} == {7: 3, 8: 0, 9: 3}
 
 
 def test_peaks_count_whole_seconds_on_both_sides_of_midnight(spark):
