@@ -52,13 +52,15 @@ def _combine(how: str, offset: Column, local: Column) -> Column:
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       value: Column, out: str, how: str = "sum",
                       inclusive: bool = True,
-                      chunk: Column | None = None) -> DataFrame:
+                      chunk: Column | None = None,
+                      totals_of: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = running ``how`` of ``value`` per key in ``order``.
 
     ``inclusive=False`` aggregates only the rows strictly before the current
     one (NULL, or 0 for sums, when there are none). ``chunk`` must be
     non-decreasing along ``order`` within a key (for example a time bucket
-    when ordering by time).
+    when ordering by time). ``totals_of`` optionally gives the rows to total
+    per chunk, where these are cheaper to read than ``df`` is to compute twice.
     """
     agg = _AGGS[how]
     end = 0 if inclusive else -1
@@ -72,7 +74,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     df = df.withColumn("_chunk", chunk)
     local_w = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
                      .rowsBetween(Window.unboundedPreceding, end))
-    totals = df.groupBy(*keys, "_chunk").agg(agg("_v").alias("_tot"))
+    source = df if totals_of is None else totals_of.withColumns({"_v": value, "_chunk": chunk})
+    totals = source.groupBy(*keys, "_chunk").agg(agg("_v").alias("_tot"))
     chunk_w = (Window.partitionBy(*keys).orderBy("_chunk")
                      .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*keys, "_chunk", agg("_tot").over(chunk_w).alias("_off"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.clock import not_behind, with_stream_clock
+from eventlens.operators.clock import late_rows, not_behind, with_stream_clock
 from eventlens.operators.windows import first_window_end, window_end_ranges
 from eventlens.plans import clicks as C
 from eventlens.plans import logins as L
@@ -34,10 +34,16 @@ PAGE_DELAY_S = 60
 
 
 def clocked(spark: SparkSession, data_dir: str, table: str, columns: list[str],
-            time_col: str = "epoch_s") -> DataFrame:
-    """Distinct rows of ``table`` with ``stream_time`` (computed over all rows)."""
+            time_col: str = "epoch_s", late_for: int | None = None) -> DataFrame:
+    """Distinct rows of ``table`` with ``stream_time`` (computed over all rows).
+
+    With ``late_for``, only rows that may be late for windows ending on its multiples (see ``late_rows``).
+    """
     df = without_replays(read_table(spark, data_dir, table).select(*dict.fromkeys([*columns, time_col, "seq"])))
-    return with_stream_clock(df, time_col)
+    if late_for is None:
+        return with_stream_clock(df, time_col)
+    feed = read_table(spark, data_dir, table)
+    return with_stream_clock(late_rows(df, feed, time_col, late_for), time_col, feed=feed)
 
 
 def stream_watermark_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +63,8 @@ def stream_watermark_bounded(spark: SparkSession, data_dir: str, delay: int = LO
         (F.col("stream_time") - F.col("epoch_s")).alias("lateness_s"))
 
 
-def _views_clocked(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    df = clocked(spark, data_dir, "shop_events", ["behavior", *columns])
+def _views_clocked(spark: SparkSession, data_dir: str, columns: list[str], late_for: int | None = None) -> DataFrame:
+    df = clocked(spark, data_dir, "shop_events", ["behavior", *columns], late_for=late_for)
     return df.where(F.col("behavior") == S.VIEW)
 
 
@@ -74,7 +80,7 @@ def stream_hot_items_job(spark: SparkSession, data_dir: str, n: int = S.TOP) ->
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and window, views dropped because the window had closed."""
-    return dropped_views(_views_clocked(spark, data_dir, ["item_id"]))
+    return dropped_views(_views_clocked(spark, data_dir, ["item_id"], late_for=S.FIVE_MIN))
 
 
 def last_closed_end() -> Column:

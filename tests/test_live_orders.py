@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from eventlens.operators.clock import late_rows, with_stream_clock
 from eventlens.plans import replays
+from eventlens.sources.tables import without_replays
 from eventlens.streaming.arrivals import ArrivalLog
 from eventlens.streaming.late_views import LateViews
 from eventlens.streaming.orders import OrderTimeouts, ReceiptMatches
@@ -120,6 +122,26 @@ def test_runs_report_their_late_rows(spark, tmp_path):
     assert all(0 < r.late <= r.dropped for r in runs)
 
 
+@pytest.mark.parametrize("ahead", [0, 400, 10**8])
+def test_late_rows_are_all_that_dropped_views_need(spark, ahead):
+    """The clock needs few rows, and gives the same drops when one row is far ahead of its time."""
+    feed = _views().to_pandas().drop(columns="category_id")
+    feed.loc[feed.seq == 16_350, "epoch_s"] += ahead
+    feed = spark.createDataFrame(feed)
+    rows = without_replays(feed)
+    late = late_rows(rows, feed, "epoch_s", 300)
+    _, want = spark_rows(replays.dropped_views(with_stream_clock(rows, "epoch_s")))
+    for found in (with_stream_clock(late, "epoch_s", seq_range=50), with_stream_clock(late, "epoch_s", seq_range=50, feed=feed)):
+        assert want and spark_rows(replays.dropped_views(found))[1] == want
+    assert ahead > 400 or late.count() < rows.count() * 0.7
+
+
+def test_late_views_shuffle_the_feed_once(spark, tmp_path, capsys):
+    pq.write_table(_views(), tmp_path / "shop_events.parquet")
+    replays.stream_late_data(spark, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(seq#") == 1
+
+
 def test_the_log_passes_each_offset_once(spark, tmp_path):
     _land(tmp_path / "landing", 0, _views())
     log = ArrivalLog(spark, "shop_events", str(tmp_path / "work"), lambda rows: rows, {"buys": F.col("behavior") == "buy"})
