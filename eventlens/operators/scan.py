visit_session_job: put ordinary users' events in order in one shuffle

Symptom: visit_session_job shuffled ten times as much as it read.
Evidence: Events were dealt by user and half hour, joined with the start of their visit, and dealt twice more to count items and visits. A user has one or two events in half an hour, so no step had much less to shuffle than the one before it.
Fix: All events of a user now go to one task, which drops replays, finds the visits and sums them up without a further shuffle. Only users with more than 262,144 events are still cut into half hours.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1377 -> 802 s, shuffle 7.34 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 621 -> 537 MB; at 6 GB of input CPU 6734 -> 3421 s, shuffle 46.61 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.92 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1368 -> 767 s, shuffle 7.25 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 621 -> 537 MB.

@@ -31,12 +31,15 @@ _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 KEY_ROWS = 1 << 18
 
 
-def split_by_size(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_size(df: DataFrame, key: str, rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows of the keys that have at most ``KEY_ROWS`` rows, and rows of all larger keys.
 
     A larger key comes at most once in ``KEY_ROWS`` rows, so the list of them stays small.
     When there is none, adaptive execution leaves out what is done with the second part.
+    ``rows`` is the number of all rows, if known; no key of a small table needs to be looked for.
     """
+    if rows is not None and rows <= KEY_ROWS:
+        return df, df.limit(0)
     larger = F.broadcast(df.groupBy(key).count().where(F.col("count") > KEY_ROWS).select(key))
     return df.join(larger, key, "left_anti"), df.join(larger, key, "left_semi")
 

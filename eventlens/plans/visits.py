@@ -1,8 +1,9 @@
 """Site traffic by visit: a user's events between pauses.
 
-A visit may last any time and one user may have a large share of all events. So time is cut
-into spells that are too short to hold a pause. The first and last event of a user's spell tell
-whether it goes on with the visit before it, and spells are few however many events a user has.
+The events of most users fit in one task, which puts them in order. But a visit may last any time
+and one user may have a large share of all events. For such users time is cut into spells that are
+too short to hold a pause. The first and last event of a user's spell tell whether it goes on with
+the visit before it, and spells are few however many events a user has.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.scan import running_aggregate, split_by_size, with_previous
 from eventlens.operators.windows import pane_of
 from eventlens.sources.tables import deal, read_table
 
@@ -40,12 +42,34 @@ def visit_times(shop_events: DataFrame, pause: int = PAUSE_S) -> DataFrame:
 def visits(shop_events: DataFrame, pause: int = PAUSE_S) -> DataFrame:
     """One row per visit; a new one starts after more than ``pause`` s without any event. Rows that share ``seq`` count once."""
     n = shop_events.count()
-    rows = shop_events.select(
-        "user_id", _spell(pause).alias("spell"), "item_id", "epoch_s", "seq",
-        F.when(F.col("behavior") == "pv", 1).when(F.col("behavior") == "buy", 2).otherwise(0).cast("byte").alias("kind"))
+    few, many = split_by_size(shop_events.dropna(subset=["user_id", "epoch_s"]), "user_id", n)
+    return _summed(_in_order(few, n, pause)).unionByName(_summed(_by_spell(many, n, pause)))
+
+
+def _kind() -> Column:
+    return F.when(F.col("behavior") == "pv", 1).when(F.col("behavior") == "buy", 2).otherwise(0).cast("byte").alias("kind")
+
+
+def _in_order(shop_events: DataFrame, n: int, pause: int) -> DataFrame:
+    """Distinct events with the first second of their ``visit``, with all events of a user in one task."""
+    key, order = ["user_id"], ["epoch_s", "seq"]
+    rows = deal(shop_events.select("user_id", "item_id", "epoch_s", "seq", _kind()), n, "user_id")
+    rows = with_previous(rows, key, order, order, 1)
+    begins = F.coalesce(F.col("epoch_s") - F.col("prev1_epoch_s") > pause, F.lit(True))
+    placed = running_aggregate(rows, key, order, F.when(begins, F.col("epoch_s")), "visit", how="max")
+    # Copies of an event have its time, so they follow it.
+    return placed.where(begins | ~F.col("seq").eqNullSafe(F.col("prev1_seq")))
+
+
+def _by_spell(shop_events: DataFrame, n: int, pause: int) -> DataFrame:
+    """The same for users with any number of events, which are spread over tasks."""
+    rows = shop_events.select("user_id", _spell(pause).alias("spell"), "item_id", "epoch_s", "seq", _kind())
     # Copies of an event have its user and time, so they are found where events meet their spell.
     distinct = deal(rows, n, "user_id", "spell").dropDuplicates(["user_id", "spell", "seq"])
-    placed = distinct.join(_spells(shop_events, n, pause).drop("until"), ["user_id", "spell"])
+    return distinct.join(_spells(shop_events, n, pause).drop("until"), ["user_id", "spell"])
+
+
+def _summed(placed: DataFrame) -> DataFrame:
     # Items are counted as groups of their own, so a visit to very many of them is spread over tasks.
     items = placed.groupBy("user_id", "visit", "item_id").agg(
         F.min(F.when(F.col("epoch_s") == F.col("visit"), F.col("seq"))).alias("first"), F.max("epoch_s").alias("end"),

@@ -45,6 +45,17 @@ def test_a_visit_may_last_for_days(spark):
     assert _visits(spark, list(range(NOON, NOON + 200_000, 1700))) == [(118, 3)]
 
 
+@pytest.mark.parametrize("most", [0, 1 << 18])
+def test_odd_events_of_visits(spark, monkeypatch, most):
+    """Copies count once, other events of the same second do not merge, and events without a user belong to no visit."""
+    monkeypatch.setattr(scan, "KEY_ROWS", most)
+    rows = [(1, 5, "pv", NOON, 2), (1, 5, "pv", NOON, 2), (1, 6, None, NOON, 1), (1, 5, "buy", NOON, 3), (1, 5, "PV", NOON + 9, 0),
+            (None, 5, "pv", NOON, 7), (2, 8, "pv", NOON + 1, 8), (2, 8, "pv", NOON + 1, 8)]
+    found = visits.visits(spark.createDataFrame(rows, EVENT)).drop("start_ts", "end_ts").collect()
+    assert sorted(map(tuple, found)) == [(1, 6, 4, 1, 2, 1), (2, 8, 1, 1, 1, 0)]
+    assert not visits.visits(spark.createDataFrame([], EVENT)).collect()
+
+
 @pytest.mark.parametrize(("steps", "reached"), [
     ([("pv", 5), ("cart", 5), ("buy", 5)], (1, 1, 1)), ([("cart", 4), ("pv", 5), ("buy", 6)], (1, 0, 0)),
     ([("pv", 5), ("buy", 6), ("cart", 7)], (1, 1, 0)), ([("cart", 1), ("buy", 2)], None),

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
+from eventlens.operators import scan
 from eventlens.plans import batches, replays, shop, visitors, visits
 from eventlens.sources import tables
 
@@ -44,6 +45,23 @@ def test_visits_shuffle_whole_events_once(spark, folder, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 6
 
 
+def test_visits_of_ordinary_users_take_one_shuffle(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr(scan, "KEY_ROWS", 1000)
+    found = visits.visit_session_job(spark, folder)
+    found.collect()
+    found.explain()
+    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in final and final.count("Exchange hashpartitioning") <= 2  # one counts events by user
+
+
+def test_users_with_many_events_have_the_same_visits(spark, folder, monkeypatch):
+    """Made-up users with about 80 events each, of whom all, some or none are put in order by spells."""
+    want = spark_rows(visits.visit_session_job(spark, folder))
+    for most in (0, 80):
+        monkeypatch.setattr(scan, "KEY_ROWS", most)
+        assert spark_rows(visits.visit_session_job(spark, folder)) == want
+
+
 def test_peak_visitors(spark, folder, monkeypatch, capsys):
     _larger_tables_get_more_tasks(visitors.peak_visitors_job, "user_id", spark, folder, monkeypatch, capsys)
 
